@@ -204,3 +204,21 @@ def continue_key_ordinals(
     start = loaded_key_counts(final_keys.select(key), new_rows.select(key), key)
     numbered = add_key_ordinals(new_rows, key=key, nulls_group=False, start=start, **kwargs)
     return numbered.withColumn(key, suffix_key(F.col(key), F.col(ORDINAL), width)).select(*columns)
+
+
+# Ordinals are generated in chunks of this many, spread over tasks.
+ORDINAL_CHUNK = 100_000
+
+
+def expand_ordinals(counts: DataFrame, key: str, n: str, ordinal: str = ORDINAL) -> DataFrame:
+    """One row (key, ordinal) for each ordinal 1..n of each (key, n) row.
+
+    The ranges are first cut into chunks and spread by a round-robin
+    exchange, so a key with a very large n is generated by many tasks.
+    """
+    step = F.lit(ORDINAL_CHUNK).cast("bigint")
+    chunks = counts.select(
+        key, n, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(n).cast("bigint"), step)).alias("_from")
+    ).repartition(key, "_from")
+    last = F.least(F.col("_from") + ORDINAL_CHUNK - 1, F.col(n).cast("bigint"))
+    return chunks.select(key, F.explode(F.sequence(F.col("_from"), last)).alias(ordinal))

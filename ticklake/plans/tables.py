@@ -381,3 +381,215 @@ def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_levels_of_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book levels of every stored snapshot (keys as delivered)."""
     return book.book_levels(typed_snapshots(spark, tables_dir))
+
+
+# --- the load over the listed days --------------------------------------------
+
+
+def listed_days(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The days the standard load reads, in date order (a handful of calendar rows)."""
+    cal = table(spark, tables_dir, CALENDAR).where(F.col("listed"))
+    return sorted(r[0] for r in cal.select(DAY).collect())
+
+
+def staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of the listed days, as the ingest reads them from the day files.
+
+    The day filter is a list of literals, so it is pushed to the Parquet scan.
+    """
+    rows = snapshots(spark, tables_dir).where(F.col(DAY).isin(listed_days(spark, tables_dir)))
+    return conform(records.parse_arrays(rows), RECORD_SCHEMA)
+
+
+STAGED_RECORDS_SQL = "SELECT {columns} FROM quote_snapshots WHERE trade_day IN (SELECT trade_day FROM feed_calendar WHERE listed)".format(
+    columns=", ".join(parsed_sql(c) + f" AS {c}" if c.startswith("arr") else c for c in RECORD_COLUMNS)
+)
+
+
+def write_staging(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """Write the listed days' records sorted by key to ``<folder>/staging``."""
+    from ticklake.plans.load import key_sorted
+
+    path = f"{folder}/staging"
+    write_new_parquet(key_sorted(staged_records(spark, tables_dir)), path)
+    return path
+
+
+def write_final(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """Stage the listed days and suffix their keys into ``<folder>/final``."""
+    from ticklake.plans.load import suffix_keys as suffix_job
+
+    path = f"{folder}/final"
+    suffix_job(spark, write_staging(spark, tables_dir, folder), path)
+    return path
+
+
+SORT_BY_KEY_SQL = STAGED_RECORDS_SQL
+
+
+def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed days' records, stored in key order and read back in key order."""
+    path = write_staging(spark, tables_dir, run_folder(spark, "sorted"))
+    return spark.read.parquet(path).orderBy(F.col(KEY).asc_nulls_first())
+
+
+PREVIEW_SQL = STAGED_RECORDS_SQL + " ORDER BY CodeStruiDateTime NULLS FIRST LIMIT 10"
+
+
+def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 10 staged records in key order."""
+    return records.preview(staged_records(spark, tables_dir), 10)
+
+
+def unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final table: the listed days' records with key + ordinal keys."""
+    return spark.read.parquet(write_final(spark, tables_dir, run_folder(spark, "final")))
+
+
+KEY_ORDINALS_SQL = """
+SELECT CodeStruiDateTime, row_number() OVER (PARTITION BY CodeStruiDateTime)::BIGINT AS ordinal
+FROM quote_snapshots WHERE trade_day IN (SELECT trade_day FROM feed_calendar WHERE listed)
+"""
+
+
+def key_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged row's key with its ordinal within the key (null keys one group)."""
+    from ticklake.operators.ordinals import key_ordinals as number
+
+    path = write_staging(spark, tables_dir, run_folder(spark, "ordinals"))
+    return number(spark.read.parquet(path))
+
+
+INSPECT_TABLE_SQL = """
+SELECT count(*) AS rows, 41 AS columns, true AS conforms FROM quote_snapshots
+WHERE trade_day IN (SELECT trade_day FROM feed_calendar WHERE listed)
+"""
+
+
+def inspect_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, width and conformance of the stored final table."""
+    from ticklake.plans.load import inspect_table as inspect
+
+    report, _ = inspect(spark, write_final(spark, tables_dir, run_folder(spark, "inspect")))
+    return report
+
+
+def kv_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final records as JSON cells; a repeated row key fails."""
+    cells_df = cells.kv_cells(unique_keys(spark, tables_dir))
+    cells.require_unique_cells(cells_df)
+    return cells_df
+
+
+def kv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the key-value table (starting as the stored cells) with the final records' cells."""
+    from ticklake.plans.load import kv_export as export
+
+    folder = run_folder(spark, "kv-export")
+    kv_root = f"{folder}/kv"
+    kv_table_from_store(spark, tables_dir, kv_root)
+    result = export(spark, write_final(spark, tables_dir, folder), kv_root, f"{folder}/null-keys")
+    return result.cells
+
+
+def kv_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell table after reloading it with only the final records' cells."""
+    folder = run_folder(spark, "kv-replace")
+    kv = kv_table_from_store(spark, tables_dir, f"{folder}/kv")
+    batch = cells.kv_cells(spark.read.parquet(write_final(spark, tables_dir, folder)))
+    kv.replace(batch)
+    return kv.read()
+
+
+def kv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell table after putting the final records' cells into the stored cells."""
+    folder = run_folder(spark, "kv-upsert")
+    kv = kv_table_from_store(spark, tables_dir, f"{folder}/kv")
+    batch = cells.kv_cells(spark.read.parquet(write_final(spark, tables_dir, folder)))
+    kv.upsert(batch)
+    return kv.read()
+
+
+def document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document collection after replacing it with the final records."""
+    from ticklake.plans.load import document_export as export
+
+    folder = run_folder(spark, "documents")
+    return export(spark, write_final(spark, tables_dir, folder), f"{folder}/docs")
+
+
+def row_key_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final records whose fixed-offset cut of the JSON text is not their key."""
+    return quality.row_key_offset_audit(unique_keys(spark, tables_dir))
+
+
+def store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys added, removed, same or changed between the stored cells and the new batch."""
+    stored = cells.current_raw_values(table(spark, tables_dir, CELLS))
+    batch = cells.kv_cells(unique_keys(spark, tables_dir))
+    return cells.cells_diff(stored, batch.select("row_key", "value"))
+
+
+SUFFIX_ROUNDTRIP_CHECK_SQL = """
+WITH s AS (SELECT CodeStruiDateTime AS k FROM quote_snapshots
+           WHERE trade_day IN (SELECT trade_day FROM feed_calendar WHERE listed)),
+n AS (SELECT k, count(*) AS n FROM s WHERE k IS NOT NULL GROUP BY k),
+o AS (SELECT k || printf('%05d', i) AS key FROM n, range(1, n + 1) t(i))
+SELECT (SELECT count(*) FROM s) AS rows_in, (SELECT count(*) FROM s) AS rows_out,
+       (SELECT count(*) FROM s WHERE k IS NULL) AS null_keys_out,
+       (SELECT count(*) FROM (SELECT key FROM o GROUP BY key HAVING count(*) > 1)) AS repeated_keys_out,
+       true AS restored_equal
+"""
+
+
+def suffix_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of the suffixing: nothing lost, keys unique, suffixes removable."""
+    from ticklake.plans.checks import suffix_roundtrip
+
+    folder = run_folder(spark, "suffix-check")
+    staging = write_staging(spark, tables_dir, folder)
+    from ticklake.plans.load import suffix_keys as suffix_job
+
+    suffix_job(spark, staging, f"{folder}/final")
+    return suffix_roundtrip(spark.read.parquet(staging), spark.read.parquet(f"{folder}/final"))
+
+
+STORE_ROUNDTRIP_CHECK_SQL = """
+WITH s AS (SELECT count(*) AS n FROM quote_snapshots
+           WHERE trade_day IN (SELECT trade_day FROM feed_calendar WHERE listed) AND CodeStruiDateTime IS NOT NULL)
+SELECT n AS records, n AS cells, 0::BIGINT AS missing, 0::BIGINT AS extra, 0::BIGINT AS different FROM s
+"""
+
+
+def store_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks that the loaded cells unpack to the final table."""
+    from ticklake.plans.checks import store_roundtrip
+    from ticklake.plans.load import kv_export as export
+
+    folder = run_folder(spark, "store-check")
+    final = write_final(spark, tables_dir, folder)
+    result = export(spark, final, f"{folder}/kv", f"{folder}/null-keys")
+    return store_roundtrip(spark.read.parquet(final), result.cells)
+
+
+def key_range_scan(spark: SparkSession, tables_dir: str, lo: str = "00", hi: str = "01") -> DataFrame:
+    """Final records with lo <= key < hi, in key order."""
+    from ticklake.operators.lookup import key_range
+
+    return key_range(unique_keys(spark, tables_dir), lo, hi)
+
+
+def instrument_history(spark: SparkSession, tables_dir: str, code: str | None = None) -> DataFrame:
+    """Final records of one instrument code (default: that of the most frequent key), in key order."""
+    from ticklake.operators.lookup import instrument_history as history
+
+    final = unique_keys(spark, tables_dir)
+    if code is None:
+        top = counts.key_counts(staged_records(spark, tables_dir).where(F.col(KEY).isNotNull()))
+        code = top.orderBy(F.desc("rows"), F.asc(KEY)).first()[KEY][:6]
+    return history(final, code)
+
+
+def book_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per side and level of each final snapshot's book."""
+    return book.book_levels(unique_keys(spark, tables_dir))
