@@ -129,11 +129,11 @@ def add_key_ordinals(
         plain = start.select(key, F.lit(0).cast("bigint").alias(_GROUP), F.col("start").alias("_start"))
         numbered = numbered.join(plain, [key, _GROUP], "left")
         value = value + F.coalesce(F.col("_start"), F.lit(0))
-        numbered = numbered.drop("_start")
     value = value.cast("bigint")
     if not nulls_group:
         value = F.when(F.col(key).isNotNull(), value)
-    return numbered.withColumn(ordinal, value).drop(_GROUP, "_r", _OFFSET, *identity_added)
+    helpers = [_GROUP, "_r", _OFFSET, "_start", *identity_added]
+    return numbered.withColumn(ordinal, value).drop(*[c for c in helpers if c in numbered.columns])
 
 
 def key_ordinals(df: DataFrame, key: str = KEY, **kwargs) -> DataFrame:

@@ -16,10 +16,23 @@ from ticklake.sinks.parquet import overwrite_parquet, write_new_parquet
 from ticklake.sinks.paths import scratch_root
 from ticklake.sinks.stores import CellTable, DocumentCollection
 
+from pyspark.sql import types as _types
+
 SNAPSHOTS = "quote_snapshots"
 CELLS = "store_cells"
 CALENDAR = "feed_calendar"
 
+T_KEY_ROWS = _types.StructType(
+    [_types.StructField(KEY, _types.StringType()), _types.StructField("rows", _types.LongType())]
+)
+T_DAY_ROWS = _types.StructType(
+    [
+        _types.StructField(DAY, _types.StringType()),
+        _types.StructField("rows", _types.LongType()),
+        _types.StructField("null_keys", _types.LongType()),
+    ]
+)
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -593,3 +606,62 @@ def instrument_history(spark: SparkSession, tables_dir: str, code: str | None =
 def book_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per side and level of each final snapshot's book."""
     return book.book_levels(unique_keys(spark, tables_dir))
+
+
+# --- streams over the stored snapshots ----------------------------------------
+
+
+def _snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ticklake.streaming.counts import snapshot_stream
+
+    # A one-name glob: the file source takes a stored table given as a single file or a folder.
+    path = f"{tables_dir.rstrip('/')}/{SNAPSHOTS}.parque[t]"
+    return snapshot_stream(spark, path, snapshots(spark, tables_dir).schema)
+
+
+def stream_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running rows per key over the snapshot stream, read after the stream has caught up."""
+    from ticklake.sinks.stores import VersionedTable
+    from ticklake.streaming.counts import running_key_counts
+
+    folder = run_folder(spark, "stream-key-counts")
+    out = VersionedTable(spark, f"{folder}/counts", schema=T_KEY_ROWS)
+    running_key_counts(_snapshot_stream(spark, tables_dir), out, f"{folder}/checkpoint").awaitTermination()
+    return out.read()
+
+
+def stream_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running rows and null keys per delivered day over the snapshot stream."""
+    from ticklake.sinks.stores import VersionedTable
+    from ticklake.streaming.counts import running_day_counts
+
+    folder = run_folder(spark, "stream-day-counts")
+    out = VersionedTable(spark, f"{folder}/counts", schema=T_DAY_ROWS)
+    running_day_counts(_snapshot_stream(spark, tables_dir), out, f"{folder}/checkpoint").awaitTermination()
+    return out.read()
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-delivered rows flagged as the snapshots stream in."""
+    from ticklake.streaming.counts import late_row_stream
+
+    folder = run_folder(spark, "stream-late")
+    late_row_stream(_snapshot_stream(spark, tables_dir), f"{folder}/late", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/late")
+
+
+def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot stream with resent rows dropped within a time bound."""
+    from ticklake.streaming.counts import drop_repeats_stream
+
+    folder = run_folder(spark, "stream-dedup")
+    drop_repeats_stream(_snapshot_stream(spark, tables_dir), f"{folder}/rows", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/rows")
+
+
+STREAM_KEY_COUNTS_SQL = KEY_COUNTS_SQL
+STREAM_DAY_COUNTS_SQL = """
+SELECT trade_day, count(*) AS rows, count(*) FILTER (WHERE CodeStruiDateTime IS NULL) AS null_keys
+FROM quote_snapshots GROUP BY trade_day
+"""
+STREAM_LATE_ROWS_SQL = LATE_ROWS_SQL

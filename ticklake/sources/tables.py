@@ -30,12 +30,14 @@ def with_row_identity(df: DataFrame) -> DataFrame:
     if ROW_FILE in df.columns and ROW_POS in df.columns:
         return df
     try:
-        df.select("_metadata.file_path", "_metadata.row_index")
+        fields = df.select("_metadata").schema[0].dataType.fieldNames()
+    except AnalysisException:
+        fields = []
+    if "file_path" in fields and "row_index" in fields:
         return df.withColumns(
             {
                 ROW_FILE: F.xxhash64(F.col("_metadata.file_path")),
                 ROW_POS: F.col("_metadata.row_index"),
             }
         )
-    except AnalysisException:
-        return df.withColumns({ROW_FILE: F.lit(0).cast("bigint"), ROW_POS: F.monotonically_increasing_id()})
+    return df.withColumns({ROW_FILE: F.lit(0).cast("bigint"), ROW_POS: F.monotonically_increasing_id()})
