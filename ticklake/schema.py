@@ -121,16 +121,18 @@ def conformance_errors(schema: T.StructType, target: T.StructType = RECORD_SCHEM
     return errors
 
 
-def conform(df: DataFrame, target: T.StructType = RECORD_SCHEMA) -> DataFrame:
+def conform(df: DataFrame, target: T.StructType = RECORD_SCHEMA, keep: list[str] | None = None) -> DataFrame:
     """Return ``df`` as records of ``target``: its columns in order, extras dropped.
 
     Raises :class:`SchemaMismatch` on a missing column or a lossy type, before
     any data is read.  Values are unchanged; integral columns are widened.
+    Columns named in ``keep`` follow the record columns unchanged.
     """
     errors = conformance_errors(df.schema, target)
     if errors:
         raise SchemaMismatch("; ".join(errors))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+    columns = [df[f.name].cast(f.dataType).alias(f.name) for f in target.fields]
+    return df.select(*columns, *[df[c] for c in keep or []])
 
 
 def conforms_exactly(schema: T.StructType, target: T.StructType = RECORD_SCHEMA) -> bool:

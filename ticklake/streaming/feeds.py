@@ -43,7 +43,7 @@ def ingest_feed_stream(
     nor repeats a file's rows.
     """
     rows = feed_file_stream(spark, feed_root, files_per_batch=files_per_batch)
-    typed = conform(parse_arrays(rows), RECORD_SCHEMA).withColumn(DAY, rows[DAY])
+    typed = conform(parse_arrays(rows), RECORD_SCHEMA, keep=[DAY])
     return (
         typed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
