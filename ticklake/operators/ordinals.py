@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.keys import ORDINAL_WIDTH, suffix_key
 from ticklake.schema import KEY
+from ticklake.sinks.paths import scratch_root
 from ticklake.sources.tables import ROW_FILE, ROW_IDENTITY, ROW_POS, with_row_identity
 
 ORDINAL = "ordinal"
 _GROUP = "_key_group"
 _GROUPS = "_key_groups"
 _OFFSET = "_key_offset"
+_HOT_KEY = "_hot_key"
+_HOT_GROUP = "_hot_group"
 
 # Smallest hot-key threshold: keys below this many rows are never split.
 MIN_HOT_ROWS = 100_000
@@ -45,10 +48,16 @@ def hot_threshold(total_rows: int, min_hot_rows: int = MIN_HOT_ROWS, max_hot_key
     return max(min_hot_rows, math.ceil(total_rows / max_hot_keys))
 
 
-def _same_key(left: DataFrame, right: DataFrame, key: str, nulls_group: bool) -> Column:
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute a small table once and cut its lineage (a reliable checkpoint in the shared folder)."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _key_match(key: str, other: str, nulls_group: bool) -> Column:
     if nulls_group:
-        return left[key].eqNullSafe(right[key])
-    return left[key] == right[key]
+        return F.col(key).eqNullSafe(F.col(other))
+    return F.col(key) == F.col(other)
 
 
 def add_key_ordinals(
@@ -82,46 +91,50 @@ def add_key_ordinals(
     if not nulls_group:
         sizes = sizes.where(F.col(key).isNotNull())
     hot = sizes.where(F.col("_n") > threshold).select(
-        F.col(key), F.ceil(F.col("_n") / F.lit(threshold)).cast("bigint").alias(_GROUPS)
-    )
-    hot_b = F.broadcast(hot)
-    split = data.join(hot_b, _same_key(data, hot_b, key, nulls_group), "left").select(
-        data["*"], hot_b[_GROUPS]
+        F.col(key).alias(_HOT_KEY), F.ceil(F.col("_n") / F.lit(threshold)).cast("bigint").alias(_GROUPS)
     )
+    # Computed once and written to the shared checkpoint folder: the plan below
+    # uses it three times, and it is small by construction.
+    hot = F.broadcast(_materialize(hot))
+    split = data.join(hot, _key_match(key, _HOT_KEY, nulls_group), "left").drop(_HOT_KEY)
     # Sub-group 0 holds a whole ordinary key; a hot key's rows spread over 1..g.
     split = split.withColumn(
         _GROUP,
         F.when(F.col(_GROUPS).isNull(), F.lit(0).cast("bigint")).otherwise(
             F.pmod(F.xxhash64(F.col(ROW_FILE), F.col(ROW_POS)), F.col(_GROUPS)) + 1
         ),
-    ).drop(_GROUPS)
+    )
 
     # Offsets of hot sub-groups: at most 2 * max_hot_keys rows.
     hot_groups = (
-        split.join(hot_b.select(key), _same_key(split, hot_b, key, nulls_group), "left_semi")
+        split.where(F.col(_GROUPS).isNotNull())
         .groupBy(key, _GROUP)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    split = split.drop(_GROUPS)
     before = Window.partitionBy(key).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, -1)
     offsets = hot_groups.select(
-        key, _GROUP, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(_OFFSET)
+        F.col(key).alias(_HOT_KEY),
+        F.col(_GROUP).alias(_HOT_GROUP),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(_OFFSET),
     )
     if start is not None:
-        hot_start = F.broadcast(start.join(hot_b.select(key), key, "left_semi").select(key, F.col("start")))
-        offsets = offsets.join(hot_start, key, "left").select(
-            key, _GROUP, (F.col(_OFFSET) + F.coalesce(F.col("start"), F.lit(0))).alias(_OFFSET)
+        hot_keys = F.broadcast(hot.select(F.col(_HOT_KEY).alias(key)))
+        hot_start = start.join(hot_keys, key, "left_semi").select(F.col(key).alias("_sk"), F.col("start"))
+        offsets = offsets.join(F.broadcast(hot_start), F.col(_HOT_KEY) == F.col("_sk"), "left").select(
+            _HOT_KEY, _HOT_GROUP, (F.col(_OFFSET) + F.coalesce(F.col("start"), F.lit(0))).alias(_OFFSET)
         )
+    offsets = _materialize(offsets)
 
     if range_partition:
         split = split.repartitionByRange(F.col(key).asc_nulls_first(), F.col(_GROUP))
     within = Window.partitionBy(key, _GROUP).orderBy(ROW_FILE, ROW_POS)
     numbered = split.withColumn("_r", F.row_number().over(within))
-    off_b = F.broadcast(offsets)
     numbered = numbered.join(
-        off_b,
-        _same_key(numbered, off_b, key, nulls_group) & (numbered[_GROUP] == off_b[_GROUP]),
+        F.broadcast(offsets),
+        _key_match(key, _HOT_KEY, nulls_group) & (F.col(_GROUP) == F.col(_HOT_GROUP)),
         "left",
-    ).select(numbered["*"], off_b[_OFFSET])
+    ).drop(_HOT_KEY, _HOT_GROUP)
     value = F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col("_r")
     if start is not None:
         # Ordinary keys: joined on (key, sub-group 0), which the window's

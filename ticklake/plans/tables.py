@@ -442,8 +442,10 @@ SORT_BY_KEY_SQL = STAGED_RECORDS_SQL
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listed days' records, stored in key order and read back in key order."""
+    from ticklake.plans.load import key_sorted
+
     path = write_staging(spark, tables_dir, run_folder(spark, "sorted"))
-    return spark.read.parquet(path).orderBy(F.col(KEY).asc_nulls_first())
+    return key_sorted(spark.read.parquet(path))
 
 
 PREVIEW_SQL = STAGED_RECORDS_SQL + " ORDER BY CodeStruiDateTime NULLS FIRST LIMIT 10"

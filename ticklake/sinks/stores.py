@@ -148,5 +148,9 @@ class DocumentCollection(VersionedTable):
         repeated = batch.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
         if repeated:
             raise ValueError(f"batch holds a key more than once: {[r[key] for r in repeated]}")
-        kept = self.read().join(batch.select(key), key, "left_anti")
+        current = self.read()
+        # Null-key documents never match a key; they bypass the join so that
+        # many of them do not gather in one shuffle partition.
+        kept = current.where(F.col(key).isNotNull()).join(batch.select(key), key, "left_anti")
+        kept = kept.unionByName(current.where(F.col(key).isNull()))
         return self.commit(kept.unionByName(batch)), null_keys
