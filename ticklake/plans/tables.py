@@ -667,3 +667,78 @@ SELECT trade_day, count(*) AS rows, count(*) FILTER (WHERE CodeStruiDateTime IS
 FROM quote_snapshots GROUP BY trade_day
 """
 STREAM_LATE_ROWS_SQL = LATE_ROWS_SQL
+
+
+# --- reference SQL for the checks above ---------------------------------------
+
+INVALID_ROW_QUARANTINE_SQL = """
+SELECT CodeStruiDateTime, trade_day, reasons FROM (
+  SELECT CodeStruiDateTime, trade_day, list_filter([
+    CASE WHEN CodeStruiDateTime IS NULL THEN 'null_key' END,
+    CASE WHEN NOT coalesce(regexp_full_match(CodeStruiDateTime, '[0-9]{{20}}'), false) THEN 'key_shape' END,
+    CASE WHEN {any_null_long} THEN 'null_fields' END,
+    CASE WHEN {any_bad_book} THEN 'bad_book' END,
+    CASE WHEN coalesce(substr(CodeStruiDateTime, 7, 8) <> trade_day, false) THEN 'late' END
+  ], lambda r: r IS NOT NULL) AS reasons
+  FROM quote_snapshots)
+WHERE len(reasons) > 0
+""".format(
+    any_null_long=" OR ".join(f"{c} IS NULL" for c in RECORD_COLUMNS if c not in ("CodeStruiDateTime", "strInstrumentStatus") and not c.startswith("arr")),
+    any_bad_book=" OR ".join(
+        f"coalesce(list_contains(list_transform({parsed_sql(c)}, lambda e: e IS NULL), true), false)"
+        for c in RECORD_COLUMNS if c.startswith("arr")
+    ),
+)
+
+ARRAY_TOKEN_ISSUES_SQL = """
+WITH t AS (
+  UNPIVOT (SELECT trade_day, {arrays} FROM quote_snapshots) ON {arrays} INTO NAME "column" VALUE text)
+SELECT trade_day, "column", count(*) AS texts,
+  count(*) FILTER (WHERE list_contains(list_transform({parsed}, lambda e: e IS NULL), true)) AS null_elements,
+  count(*) FILTER (WHERE list_contains(list_transform(string_split(trim(text, ' '), ' '),
+                   lambda x: regexp_full_match(x, '[+-]?[0-9]+\\.[0-9]*')), true)) AS fractions,
+  count(*) FILTER (WHERE text LIKE ' %' OR text LIKE '% ') AS padded
+FROM t GROUP BY trade_day, "column"
+""".format(
+    arrays=", ".join(c for c in RECORD_COLUMNS if c.startswith("arr")),
+    parsed=parsed_sql("text"),
+)
+
+STORE_RAW_QUARANTINE_SQL = """
+WITH raw AS (SELECT row_key, written_at, decode(value) AS t FROM store_cells WHERE qualifier = 'raw'),
+parsed AS (SELECT row_key, written_at, CASE WHEN json_valid(t) THEN t END AS j FROM raw),
+checked AS (
+  SELECT row_key, written_at,
+    CASE WHEN NOT coalesce(json_type(j) = 'OBJECT', false) THEN 'not_json'
+         WHEN NOT ({all_ok}) THEN 'bad_type' END AS reason
+  FROM parsed)
+SELECT row_key, written_at, reason FROM checked WHERE reason IS NOT NULL
+""".format(
+    all_ok=" AND ".join(
+        (
+            f"coalesce(json_type(j, '$.{c}') IN ('VARCHAR', 'NULL'), true)"
+            if c in ("CodeStruiDateTime", "strInstrumentStatus")
+            else (
+                f"(json_type(j, '$.{c}') IS NULL OR json_type(j, '$.{c}') = 'NULL' OR (json_type(j, '$.{c}') = 'ARRAY' AND "
+                f"coalesce(list_bool_and(list_transform(json_extract(j, '$.{c}')::JSON[], "
+                f"lambda e: json_type(e) IN ('BIGINT', 'UBIGINT', 'NULL'))), true)))"
+            )
+            if c.startswith("arr")
+            else f"coalesce(json_type(j, '$.{c}') IN ('BIGINT', 'UBIGINT', 'NULL'), true)"
+        )
+        for c in RECORD_COLUMNS
+    )
+)
+
+UNPACK_RECORDS_SQL = """
+WITH damaged AS ({damaged}),
+raw AS (SELECT row_key, written_at, decode(value) AS t FROM store_cells WHERE qualifier = 'raw'),
+good AS (SELECT r.t FROM raw r ANTI JOIN damaged d USING (row_key, written_at))
+SELECT s.* FROM (SELECT json_transform(t, '{structure}') AS s FROM good)
+""".format(
+    damaged=STORE_RAW_QUARANTINE_SQL.strip(),
+    structure="{" + ", ".join(
+        f'"{c}": "{"VARCHAR" if c in ("CodeStruiDateTime", "strInstrumentStatus") else ("BIGINT[]" if c.startswith("arr") else "BIGINT")}"'
+        for c in RECORD_COLUMNS
+    ) + "}",
+)
