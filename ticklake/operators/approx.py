@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,8 @@ def approx_heavy_keys(
     if total == 0:
         return df.sparkSession.createDataFrame([], f"`{key}` string, est_rows double")
     fraction = min(1.0, expected_hits / (share * total))
-    min_hits = max(1, expected_hits // 4)
+    # A quarter of the hits a key with exactly ``share`` of the rows is expected to get.
+    min_hits = max(1, math.floor(share * total * fraction / 4))
     keys = df.select(key).where(F.col(key).isNotNull())
     sampled = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
     candidates = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_s"))
