@@ -21,7 +21,6 @@ from ticklake.operators.cells import (
     wide_cells,
     wide_text_rows,
 )
-from ticklake.operators.counts import duplicate_report
 from ticklake.operators.ordinals import continue_key_ordinals, unique_keys
 from ticklake.operators.quality import split_null_keys
 from ticklake.operators.records import parse_arrays
@@ -132,9 +131,9 @@ def kv_export(
     null_keys, keyed = split_null_keys(records)
     cells = kv_cells(keyed)
     table = CellTable(spark, kv_root)
-    table._checked(cells)
+    table.check(cells)
     write_new_parquet(null_keys, quarantine_path)
-    table.replace(cells)
+    table.replace(cells, checked=True)
     return ExportResult(table.read(), read_table(spark, quarantine_path))
 
 

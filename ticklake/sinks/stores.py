@@ -98,6 +98,10 @@ class CellTable(VersionedTable):
         super().__init__(spark, root, "parquet", CELL_SCHEMA)
         self.families = list(families)
 
+    def check(self, cells: DataFrame) -> None:
+        """Raise if the batch uses an unknown family or addresses a cell twice."""
+        self._checked(cells)
+
     def _checked(self, cells: DataFrame) -> DataFrame:
         batch = cells.select(*CELL_COLUMNS)
         unknown = batch.where(~F.col("family").isin(self.families)).limit(1).collect()
@@ -106,13 +110,14 @@ class CellTable(VersionedTable):
         require_unique_cells(batch)
         return batch
 
-    def replace(self, cells: DataFrame) -> str:
+    def replace(self, cells: DataFrame, checked: bool = False) -> str:
         """Make the table hold exactly ``cells`` (a drop and recreate with the same families).
 
-        The batch is checked first; the previous content stays current until
-        the new version commits.
+        The batch is checked first (unless ``checked`` says the caller did);
+        the previous content stays current until the new version commits.
         """
-        return self.commit(self._checked(cells), sort_by=CELL_ID)
+        batch = cells.select(*CELL_COLUMNS) if checked else self._checked(cells)
+        return self.commit(batch, sort_by=CELL_ID)
 
     def upsert(self, cells: DataFrame, current: DataFrame | None = None) -> str:
         """Put ``cells``: addressed cells are replaced, all others kept.
