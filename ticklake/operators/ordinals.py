@@ -95,7 +95,10 @@ def add_key_ordinals(
     )
     # Computed once and written to the shared checkpoint folder: the plan below
     # uses it three times, and it is small by construction.
-    hot = F.broadcast(_materialize(hot))
+    hot = _materialize(hot)
+    if hot.isEmpty():
+        return _number_plain(data, key, ordinal, nulls_group, range_partition, start, identity_added)
+    hot = F.broadcast(hot)
     split = data.join(hot, _key_match(key, _HOT_KEY, nulls_group), "left").drop(_HOT_KEY)
     # Sub-group 0 holds a whole ordinary key; a hot key's rows spread over 1..g.
     split = split.withColumn(
@@ -149,6 +152,30 @@ def add_key_ordinals(
     return numbered.withColumn(ordinal, value).drop(*[c for c in helpers if c in numbered.columns])
 
 
+def _number_plain(
+    data: DataFrame,
+    key: str,
+    ordinal: str,
+    nulls_group: bool,
+    range_partition: bool,
+    start: DataFrame | None,
+    identity_added: list[str],
+) -> DataFrame:
+    """Numbering when no key is hot: one exchange by key, a window, and the optional start."""
+    if range_partition:
+        data = data.repartitionByRange(F.col(key).asc_nulls_first())
+    numbered = data.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(ROW_FILE, ROW_POS)))
+    value = F.col("_r")
+    if start is not None:
+        numbered = numbered.join(start.select(key, F.col("start").alias("_start")), key, "left")
+        value = value + F.coalesce(F.col("_start"), F.lit(0))
+    value = value.cast("bigint")
+    if not nulls_group:
+        value = F.when(F.col(key).isNotNull(), value)
+    helpers = ["_r", "_start", *identity_added]
+    return numbered.withColumn(ordinal, value).drop(*[c for c in helpers if c in numbered.columns])
+
+
 def key_ordinals(df: DataFrame, key: str = KEY, **kwargs) -> DataFrame:
     """Each row's key and its ordinal within the key (null keys form one group)."""
     return add_key_ordinals(df.select(key), key=key, **kwargs).select(key, ORDINAL)
