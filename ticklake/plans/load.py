@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators.cells import (
+    CELL_COLUMNS,
     kv_cells,
     latest_wide_rows,
     wide_cells,
@@ -156,7 +157,8 @@ def wide_export(spark: SparkSession, feed_root: str, days: Sequence[str], kv_roo
     cells = wide_cells(latest_wide_rows(wide_text_rows(raw)))
     table = CellTable(spark, kv_root)
     path = table.upsert(cells)
-    return spark.read.parquet(path).join(cells.select("row_key", "qualifier"), ["row_key", "qualifier"], "left_semi")
+    stored = spark.read.parquet(path)
+    return stored.join(cells.select("row_key", "qualifier"), ["row_key", "qualifier"], "left_semi").select(*CELL_COLUMNS)
 
 
 def _step_done(spark: SparkSession, marker: str) -> bool:

@@ -742,3 +742,20 @@ SELECT s.* FROM (SELECT json_transform(t, '{structure}') AS s FROM good)
         for c in RECORD_COLUMNS
     ) + "}",
 )
+
+WIDE_CELLS_SQL = """
+WITH t AS (
+  SELECT substr(CodeStruiDateTime, 1, 6) AS row_key, right(CodeStruiDateTime, 14) AS uiDateTime, {as_text}
+  FROM quote_snapshots WHERE length(CodeStruiDateTime) >= 20),
+best AS (
+  SELECT * FROM t
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY uiDateTime DESC NULLS LAST, {order}) = 1),
+filled AS (SELECT row_key, {filled} FROM best)
+SELECT row_key, 'data' AS family, qualifier, encode(text) AS value
+FROM (UNPIVOT filled ON uiDateTime, {names} INTO NAME qualifier VALUE text)
+""".format(
+    as_text=", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in RECORD_COLUMNS[1:]),
+    order=", ".join(f"{c} DESC NULLS LAST" for c in RECORD_COLUMNS[1:]),
+    filled=", ".join(f"coalesce({c}, '') AS {c}" for c in ["uiDateTime"] + RECORD_COLUMNS[1:]),
+    names=", ".join(RECORD_COLUMNS[1:]),
+)
