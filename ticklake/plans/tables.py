@@ -759,3 +759,15 @@ FROM (UNPIVOT filled ON uiDateTime, {names} INTO NAME qualifier VALUE text)
     filled=", ".join(f"coalesce({c}, '') AS {c}" for c in ["uiDateTime"] + RECORD_COLUMNS[1:]),
     names=", ".join(RECORD_COLUMNS[1:]),
 )
+
+_TYPED_COLUMNS_SQL = ", ".join(parsed_sql(c) + f" AS {c}" if c.startswith("arr") else c for c in RECORD_COLUMNS)
+PARSE_ARRAYS_SQL = f"SELECT {_TYPED_COLUMNS_SQL}, trade_day FROM quote_snapshots"
+CONFORM_SCHEMA_SQL = f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots"
+PARQUET_WRITE_SQL = CONFORM_SCHEMA_SQL
+_SECOND_TRADING_DAY_SQL = "(SELECT trade_day FROM feed_calendar WHERE kind = 'trading' ORDER BY trade_day LIMIT 1 OFFSET 1)"
+PARQUET_OVERWRITE_SQL = f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots WHERE trade_day = {_SECOND_TRADING_DAY_SQL}"
+DOCUMENT_WRITE_SQL = PARQUET_OVERWRITE_SQL
+UNION_ALL_SQL = (
+    f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots UNION ALL "
+    f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots WHERE trade_day = (SELECT min(trade_day) FROM quote_snapshots)"
+)
