@@ -771,3 +771,12 @@ UNION_ALL_SQL = (
     f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots UNION ALL "
     f"SELECT {_TYPED_COLUMNS_SQL} FROM quote_snapshots WHERE trade_day = (SELECT min(trade_day) FROM quote_snapshots)"
 )
+
+WIDE_CELLS_TO_RECORDS_SQL = """
+WITH latest AS (
+  SELECT row_key, qualifier, decode(value) AS t FROM store_cells WHERE qualifier <> 'raw'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY written_at DESC) = 1)
+SELECT row_key, {columns} FROM latest GROUP BY row_key
+""".format(
+    columns=", ".join(f"max(t) FILTER (WHERE qualifier = '{q}') AS {q}" for q in ["uiDateTime"] + RECORD_COLUMNS[1:])
+)
