@@ -253,8 +253,8 @@ ORDINAL_CHUNK = 100_000
 def expand_ordinals(counts: DataFrame, key: str, n: str, ordinal: str = ORDINAL) -> DataFrame:
     """One row (key, ordinal) for each ordinal 1..n of each (key, n) row.
 
-    The ranges are first cut into chunks and spread by a round-robin
-    exchange, so a key with a very large n is generated by many tasks.
+    The ranges are first cut into chunks and spread by a hash exchange on
+    (key, chunk start), so a key with a very large n is generated by many tasks.
     """
     step = F.lit(ORDINAL_CHUNK).cast("bigint")
     chunks = counts.select(
