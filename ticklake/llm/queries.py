@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.decontamination import benchmark_overlap
+from ticklake.llm.packing import pack
 from ticklake.llm.simhash_groups import near_duplicate_groups
 from ticklake.llm.uniform_shards import shuffle_into_shards
 
@@ -44,3 +47,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 2048 tokens.
+
+    Reads ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(_table(spark, folder, "documents"), path, capacity=2048, drops_blanks=True).withColumnRenamed("id", "doc_id")

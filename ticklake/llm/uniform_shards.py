@@ -8,13 +8,13 @@ by those counts, and permuted again within their shard.
 
 from __future__ import annotations
 
-from math import ceil
 from random import Random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.checkpoints import settled
+from ticklake.llm.ranks import ranked
 
 #: monotonically_increasing_id holds the partition above this bit and the row's place below it.
 _PLACE_BITS = 33
@@ -64,7 +64,6 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     columns = [f"`{c.replace('`', '``')}`" for c in df.columns if c.lower() not in ("shard", "slot")]
     row = F.struct(*columns)
-    drawn = lambda step: F.xxhash64(F.lit(seed), F.lit(step), F.col("at"))
     mixed = df.select(row.alias("row")).sortWithinPartitions(F.rand(seed))
     placed = settled(mixed.select("row", F.monotonically_increasing_id().alias("at")))
 
@@ -77,19 +76,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     bounds = df.sparkSession.createDataFrame(ends, "part long, ends array<long>")
 
     place = F.col("at").bitwiseAND((1 << _PLACE_BITS) - 1)
-    groups = max(1, ceil(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards))
     sent = placed.join(F.broadcast(bounds), part == F.col("part")).select(
-        "row", "at",
-        F.size(F.filter("ends", lambda end: end <= place)).alias("shard"),
-        F.pmod(drawn("group"), F.lit(groups)).alias("group"),
-    )
-    before = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sent.groupBy("shard", "group").count().select(
-        "shard", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
-    )
-    within = Window.partitionBy("shard", "group").orderBy(drawn("slot"), "at")
-    return (
-        sent.withColumn("rank", F.row_number().over(within))
-        .join(F.broadcast(offsets), ["shard", "group"])
-        .select("row.*", "shard", (F.col("offset") + F.col("rank") - 1).alias("slot"))
+        "row", "at", F.size(F.filter("ends", lambda end: end <= place)).alias("shard")
     )
+    return ranked(sent, ["shard"], ["at"], seed).select("row.*", "shard", F.col("rank").alias("slot"))
