@@ -36,6 +36,11 @@ class RangeHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self._inverses[start])
 
+    def windows(self, width: int) -> np.ndarray:
+        """The hash of every range of ``width`` bytes, by its start."""
+        n = max(0, len(self.sums) - width)
+        return mixed((self.sums[width:] - self.sums[:n]) * self._inverses[:n])
+
 
 def slices(texts: Sequence[bytes], most: int = 1 << 21) -> Iterator[tuple[int, Sequence[bytes]]]:
     """Runs of ``texts`` of about ``most`` bytes in all, each with its first index; a longer text comes alone."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.decontamination import benchmark_overlap
 from ticklake.llm.packing import pack
 from ticklake.llm.simhash_groups import near_duplicate_groups
+from ticklake.llm.toxicity import ToxicityModel, train
 from ticklake.llm.uniform_shards import shuffle_into_shards
 
 
@@ -56,3 +57,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(_table(spark, folder, "documents"), path, capacity=2048, drops_blanks=True).withColumnRenamed("id", "doc_id")
+
+
+#: Documents scored at least this high count as toxic.
+TOXIC_SCORE = 0.7
+
+
+def _third(doc_id: str) -> Column:
+    """Which of three parts a document belongs to; part 1 is kept from training."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(3))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier learnt from the labels of two thirds of the documents."""
+    learnt = labels.where(_third("doc_id") != 1).select("doc_id", "toxic")
+    return train(docs.select("doc_id", "text").join(learnt, "doc_id").select("text", "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; ``held_out`` marks those whose labels were not used."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity_model(docs, _table(spark, folder, "labels"))
+    return docs.select("doc_id", F.coalesce(_third("doc_id") == 1, F.lit(False)).alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
+    )
