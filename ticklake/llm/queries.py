@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm import language_id
 from ticklake.llm.decontamination import benchmark_overlap
 from ticklake.llm.packing import pack
 from ticklake.llm.simhash_groups import near_duplicate_groups
+from ticklake.llm.topk_search import top_products
 from ticklake.llm.toxicity import ToxicityModel, train
 from ticklake.llm.uniform_shards import shuffle_into_shards
 
@@ -63,14 +65,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 TOXIC_SCORE = 0.7
 
 
-def _third(doc_id: str) -> Column:
-    """Which of three parts a document belongs to; part 1 is kept from training."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(3))
+def _held_out(parts: int, part: int) -> Column:
+    """True for the documents, one in ``parts``, that training must not see."""
+    number = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+    return F.coalesce(number == part, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The classifier learnt from the labels of two thirds of the documents."""
-    learnt = labels.where(_third("doc_id") != 1).select("doc_id", "toxic")
+    learnt = labels.where(~_held_out(3, 1)).select("doc_id", "toxic")
     return train(docs.select("doc_id", "text").join(learnt, "doc_id").select("text", "toxic"))
 
 
@@ -78,6 +81,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score; ``held_out`` marks those whose labels were not used."""
     docs = _table(spark, folder, "documents")
     model = toxicity_model(docs, _table(spark, folder, "labels"))
-    return docs.select("doc_id", F.coalesce(_third("doc_id") == 1, F.lit(False)).alias("held_out"), model.score("text").alias("score")).withColumn(
+    return docs.select("doc_id", _held_out(3, 1).alias("held_out"), model.score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of the documents."""
+    docs = _table(spark, folder, "documents")
+    models = language_id.train(docs.where(~_held_out(4, 2)))
+    found = docs.select("doc_id", _held_out(4, 2).alias("held_out"), models.identify("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.known")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one, exactly."""
+    found = top_products(_table(spark, folder, "embeddings"), "vec_id % 100 = 0", scale=1024, k=10)
+    return found.withColumnRenamed("id", "vec_id")
