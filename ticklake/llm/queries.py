@@ -14,6 +14,10 @@ from ticklake.llm.simhash_groups import near_duplicate_groups
 from ticklake.llm.topk_search import top_products
 from ticklake.llm.toxicity import ToxicityModel, train
 from ticklake.llm.uniform_shards import shuffle_into_shards
+from ticklake.llm.url_rules import ALLOW, BLOCK, judge_urls, path_of
+
+#: Hosts and paths that are allowed or blocked whatever the labels say.
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +102,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings with the highest inner products for every hundredth one, exactly."""
     found = top_products(_table(spark, folder, "embeddings"), "vec_id % 100 = 0", scale=1024, k=10)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, judged by its address alone.
+
+    A page's address ends in the number of the document it shows; pages of toxic
+    or low-quality documents are the unwanted ones to learn from.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    number = F.regexp_extract(path_of("url"), r"/(\d{1,18})(\.html)?/?$", 1)
+    labels = _table(spark, folder, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
+    labelled = pages.withColumn("doc_id", number.try_cast("long"))
+    judged = judge_urls(pages, labelled.join(labels, "doc_id").select("url", "unwanted"), URL_RULES)
+    return judged.withColumnRenamed("id", "page_id")
