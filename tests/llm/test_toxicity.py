@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from ticklake.llm.toxicity import present, train
 
@@ -20,8 +19,13 @@ def texts(seed, n):
     return rows
 
 
+def fit(spark, rows):
+    numbered = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int").repartition(3)
+    return train(numbered.select("doc_id", "text"), numbered.select("doc_id", "toxic"))
+
+
 def test_held_out_accuracy(spark):
-    model = train(spark.createDataFrame(texts(1, 900), "text string, toxic int").repartition(3))
+    model = fit(spark, texts(1, 900))
     held = texts(2, 300)
     scores = model.scores([t for t, _ in held])
     assert np.mean((scores >= 0.7) == [x for _, x in held]) > 0.97
@@ -30,16 +34,15 @@ def test_held_out_accuracy(spark):
 
 def test_odd_texts_and_missing_labels(spark):
     rows = [*texts(3, 200), (None, 1), ("x", None), (None, None), ("", 0)]
-    model = train(spark.createDataFrame(rows, "text string, toxic int"))
+    model = fit(spark, rows)
     given = [(None,), ("",), ("snoutwit " * 100_000,), ("\n\t",), ("snoutwit",)]
     got = [r[0] for r in spark.createDataFrame(given, "text string").select(model.score("text")).collect()]
     assert got[0] == got[1] == got[3] < 0.5 < got[2] == got[4]
 
 
 def test_without_labels_of_both_kinds(spark):
-    clean = spark.createDataFrame([("a b", 0)], "text string, toxic int")
-    assert train(clean).scores(["a", None]).tolist() == [0, 0]
-    assert train(clean.where(F.lit(False))).scores(["a"]).tolist() == [0]
+    assert fit(spark, [("a b", 0)]).scores(["a", None]).tolist() == [0, 0]
+    assert fit(spark, []).scores(["a"]).tolist() == [0]
 
 
 def test_each_ngram_counts_once_per_text_and_stays_within_a_word():

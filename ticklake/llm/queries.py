@@ -77,8 +77,7 @@ def _held_out(parts: int, part: int) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The classifier learnt from the labels of two thirds of the documents."""
-    learnt = labels.where(~_held_out(3, 1)).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(learnt, "doc_id").select("text", "toxic"))
+    return train(docs, labels.where(~_held_out(3, 1)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

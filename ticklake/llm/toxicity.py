@@ -76,12 +76,14 @@ class ToxicityModel:
 
 
 def _gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for frame in frames:
         toxic = frame["toxic"].to_numpy(bool)
         for text, gram in present(frame["text"].tolist()):
-            both, of_toxic = (np.bincount(g, minlength=1 << _HASH_BITS) for g in (gram, gram[toxic[text]]))
-            at = np.flatnonzero(both)
-            yield pd.DataFrame({"gram": at, "texts": both[at], "toxic": of_toxic[at]})
+            for total, found in zip(counts, (gram, gram[toxic[text]])):
+                total += np.bincount(found, minlength=len(total)).astype(np.int32)
+    at = np.flatnonzero(counts[0])
+    yield pd.DataFrame({"gram": at, "texts": counts[0][at], "toxic": counts[1][at]})
 
 
 def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, ridge: float):
@@ -101,16 +103,21 @@ def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.
     return seen[:-1], float(seen[-1])
 
 
-def train(labelled: DataFrame, features: int = 4096, sample_rows: int = 20_000, ridge: float = 1e-4) -> ToxicityModel:
-    """A model from ``labelled`` (text string, toxic 0 or 1).
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", features: int = 4096, sample_rows: int = 20_000, ridge: float = 1e-4
+) -> ToxicityModel:
+    """A model from ``docs`` (id, text) and ``labels`` (id, toxic 0 or 1).
 
-    N-gram counts cover all rows.  The ``features`` n-grams whose share of toxic
-    texts departs most clearly from the average are kept, and their weights are
-    fitted on ``sample_rows`` rows at most, chosen by a hash of the text.  Rows with
-    a null label are left out; without rows of both labels every text scores
-    that of the only label, or 0.
+    Learns from ``sample_rows`` labels at most, chosen by a hash of the id, so that
+    training costs the same however many there are.  The ``features`` n-grams whose
+    share of toxic texts departs most clearly from the average are kept.  Null
+    labels are left out; without rows of both labels every text scores that of the
+    only label, or 0.
     """
-    labelled = labelled.where("toxic is not null").select(F.col("text").cast("string"), F.col("toxic").cast("int"))
+    chosen = labels.where("toxic is not null").select(id_col, F.col("toxic").cast("int"))
+    chosen = chosen.orderBy(F.xxhash64(id_col), id_col, "toxic").limit(sample_rows)
+    labelled = settled(docs.select(id_col, F.col("text").cast("string")).join(F.broadcast(chosen), id_col).select("text", "toxic"))
+    labelled = labelled.coalesce(8)
     total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.inf if toxic else -np.inf)
@@ -139,11 +146,7 @@ def train(labelled: DataFrame, features: int = 4096, sample_rows: int = 20_000,
                     held[k] = part
             yield pd.DataFrame({"toxic": frame["toxic"], "held": held})
 
-    chance = min(1.0, sample_rows / total)
-    sample = settled(
-        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(chance * (1 << 20)))
-        .mapInPandas(columns, "toxic int, held array<long>")
-    ).limit(2 * sample_rows).toPandas()
+    sample = labelled.mapInPandas(columns, "toxic int, held array<long>").toPandas()
     held = [np.asarray(h, np.int64) for h in sample["held"]]
     row = np.repeat(np.arange(len(held)), [len(h) for h in held])
     column = np.concatenate([*held, np.zeros(0, np.int64)])
