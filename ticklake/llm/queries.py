@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticklake.llm import language_id
 from ticklake.llm.decontamination import benchmark_overlap
 from ticklake.llm.packing import pack
+from ticklake.llm.repeated_spans import remove_repeated_spans
 from ticklake.llm.simhash_groups import near_duplicate_groups
 from ticklake.llm.topk_search import top_products
 from ticklake.llm.toxicity import ToxicityModel, train
@@ -115,3 +116,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.withColumn("doc_id", number.try_cast("long"))
     judged = judge_urls(pages, labelled.join(labels, "doc_id").select("url", "unwanted"), URL_RULES)
     return judged.withColumnRenamed("id", "page_id")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    cut = remove_repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
