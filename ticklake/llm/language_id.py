@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.byte_hash import mixed
+from ticklake.llm.checkpoints import settled
 
 #: Characters in the longest n-gram; each takes 16 bits of a 64-bit number.
 ORDER = 4
@@ -178,15 +179,17 @@ def _gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModels:
     """Models from ``labelled`` (text string, lang string).
 
-    Learns from ``sample_rows`` texts of each language at most, chosen by a hash of the
-    text.  One in ten of them is held back: 1.2 times the highest cost of these texts under
-    their own model is the limit beyond which a text counts as unknown.  Rows without a
-    text, a letter or a language are left out.
+    Learns from about ``sample_rows`` texts of each language at most, drawn by a hash of
+    the row's place.  One in ten of them is held back: 1.2 times the highest cost of
+    these texts under their own model is the limit beyond which a text counts as
+    unknown.  Rows without a text, a letter or a language are left out.
     """
-    usable = labelled.where("text rlike '\\\\p{L}' and lang is not null").select("text", "lang", F.xxhash64("text").alias("order"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = usable.withColumn("place", place).where(F.col("place") <= sample_rows)
-    held = F.col("place") % 10 == 0
+    usable = labelled.where("text rlike '\\\\p{L}' and lang is not null").select("text", "lang", F.monotonically_increasing_id().alias("row"))
+    sizes = dict(usable.groupBy("lang").count().collect())
+    share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample_rows / n)]) if sizes else F.create_map(F.lit(""), F.lit(0.0))
+    draw = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30)
+    sample = settled(usable.where(draw < share[F.col("lang")]).select("lang", "text", (F.pmod(F.xxhash64("row", F.lit(1)), F.lit(10)) == 0).alias("held")))
+    held = F.col("held")
     counts = (
         sample.where(~held).select("lang", "text").mapInPandas(_gram_counts, "lang string, gram long, count long")
         .groupBy("lang", "gram").agg(F.sum("count").alias("count")).toPandas()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm import language_id
 from ticklake.llm.decontamination import benchmark_overlap
+from ticklake.llm.license_scan import scan_licenses
 from ticklake.llm.packing import pack
 from ticklake.llm.repeated_spans import remove_repeated_spans
 from ticklake.llm.simhash_groups import near_duplicate_groups
@@ -128,3 +129,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notice that every document carries, if any, and where it stands."""
+    return scan_licenses(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
