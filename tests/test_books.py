@@ -23,6 +23,9 @@ CASES = [
     ("１２", [None]),
     ("　 1", [None, 1]),
     ("12300.50 3", [12300, 3]),
+    ("5\n", [None]),
+    ("1 5\n", [1, None]),
+    ("7.5\n", [None]),
 ]
 
 

@@ -40,18 +40,25 @@ def test_repeated_row_key_is_refused(spark):
 
 
 def test_payload_problems(spark):
-    # Made-up damaged payloads: cut short, number as text, text as number, bad array element.
+    # Made-up damaged payloads: cut short (once within a character), followed by more, number as text, text as number, bad array element.
     payloads = [
         ('{"CodeStruiDateTime":"A","uiOpenPx":1,"arrBidPrice":[1,null]}', None),
         ('{"CodeStruiDateTime":"A","uiOpen', "not_json"),
         ('[1,2]', "not_json"),
+        ('{"uiOpenPx":1} xx', "not_json"),
+        ('{"uiOpenPx":1}{"uiOpenPx":2}', "not_json"),
+        ('{"uiOpenPx":1},{"uiOpenPx":2}', "not_json"),
+        ('{"uiOpenPx":1}]', "not_json"),
+        ('', "not_json"),
+        ('{"strInstrumentStatus":"é'.encode()[:-1], "not_json"),
+        (None, "not_json"),
         ('{"uiOpenPx":"1"}', "bad_type"),
         ('{"CodeStruiDateTime":5}', "bad_type"),
         ('{"arrBidPrice":[1.5]}', "bad_type"),
         ('{"arrBidPrice":"1 2"}', "bad_type"),
         ('{"somethingElse":"x","uiOpenPx":2}', None),
     ]
-    df = spark.createDataFrame([(p.encode(), e) for p, e in payloads], "value binary, expected string")
+    df = spark.createDataFrame([(p.encode() if isinstance(p, str) else p, e) for p, e in payloads], "value binary, expected string")
     for r in df.select("expected", cells.payload_problem("value").alias("got")).collect():
         assert r["got"] == r["expected"]
 

@@ -3,11 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.operators import ordinals
 from ticklake.operators.ordinals import (
     add_key_ordinals,
     continue_key_ordinals,
     expand_ordinals,
-    hot_threshold,
     key_ordinals,
     loaded_key_counts,
     unique_keys,
@@ -20,10 +20,12 @@ def _rows(spark):
     return spark.createDataFrame(data, "k string, v int")
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 50, 10_000])
-def test_ordinals_are_exactly_one_to_n(spark, min_hot_rows):
-    df = _rows(spark)
-    out = add_key_ordinals(df, key="k", min_hot_rows=min_hot_rows, max_hot_keys=4).collect()
+@pytest.mark.parametrize("files, most", [(1, 100), (5, 100), (5, 0)])
+def test_ordinals_are_exactly_one_to_n(spark, scratch, monkeypatch, files, most):
+    monkeypatch.setattr(ordinals, "MAX_BROADCAST_OFFSETS", most)
+    _rows(spark).repartition(files).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    out = add_key_ordinals(df, key="k").collect()
     by_key = {}
     for r in out:
         by_key.setdefault(r["k"], []).append(r["ordinal"])
@@ -33,20 +35,15 @@ def test_ordinals_are_exactly_one_to_n(spark, min_hot_rows):
         assert sorted(by_key[k]) == list(range(1, n + 1))
 
 
-def test_hot_keys_are_split_into_groups(spark):
-    assert hot_threshold(1_000_000, 100, 10) == 100_000
-    assert hot_threshold(10, 100, 10) == 100
-
-
 def test_nulls_not_numbered_when_not_a_group(spark):
-    out = add_key_ordinals(_rows(spark), key="k", nulls_group=False, min_hot_rows=10).collect()
+    out = add_key_ordinals(_rows(spark), key="k", nulls_group=False).collect()
     assert all(r["ordinal"] is None for r in out if r["k"] is None)
 
 
 def test_assignment_is_repeatable(spark, scratch):
     _rows(spark).repartition(3).write.parquet(f"{scratch}/t")
-    first = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k", min_hot_rows=20, max_hot_keys=4)
-    second = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k", min_hot_rows=20, max_hot_keys=4)
+    first = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k")
+    second = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k")
     a = sorted(map(tuple, first.collect()), key=repr)
     b = sorted(map(tuple, second.collect()), key=repr)
     assert a == b
@@ -62,7 +59,7 @@ def test_unique_keys_suffixes(spark):
 
 def test_wide_ordinals_are_written_whole(spark):
     df = spark.range(100_001).select(F.lit("Z").alias("k"))
-    keys = unique_keys(df, key="k", min_hot_rows=1000).select("k")
+    keys = unique_keys(df, key="k").select("k")
     assert keys.where(F.col("k") == "Z100000").count() == 1
     assert keys.where(F.col("k") == "Z100001").count() == 1
     assert keys.distinct().count() == 100_001
@@ -85,7 +82,7 @@ def test_continue_numbering(spark):
     new = spark.createDataFrame([("K",), ("K",), ("KX",), ("N",), (None,)], "k string")
     starts = {r["k"]: r["start"] for r in loaded_key_counts(final, new, key="k").collect()}
     assert starts == {"K": 2, "KX": 1, "N": 0}
-    out = sorted(r["k"] or "" for r in continue_key_ordinals(new, final, key="k", min_hot_rows=1).collect())
+    out = sorted(r["k"] or "" for r in continue_key_ordinals(new, final, key="k").collect())
     assert out == ["", "K00003", "K00004", "KX00002", "N00001"]
 
 

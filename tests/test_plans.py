@@ -33,11 +33,11 @@ def test_key_counts_read_only_the_key(spark, data_root):
     assert "ReadSchema: struct<CodeStruiDateTime:string>" in plan
 
 
-def test_numbering_with_a_hot_key_exchanges_rows_once(spark, scratch):
+def test_numbering_a_key_that_spans_files_exchanges_rows_once(spark, scratch):
     rows = spark.range(5000).select(F.when(F.col("id") % 2 == 0, "HOT").otherwise(F.col("id").cast("string")).alias("k"), "id")
-    rows.write.parquet(f"{scratch}/t")
-    numbered = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k", range_partition=True, min_hot_rows=500)
+    rows.repartitionByRange(6, "k", "id").sortWithinPartitions("k").write.parquet(f"{scratch}/t")
+    numbered = add_key_ordinals(spark.read.parquet(f"{scratch}/t"), key="k", range_partition=True)
     plan = _plan(numbered)
     assert plan.count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in plan
-    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("BroadcastHashJoin") == 1

@@ -36,7 +36,7 @@ def _snap(spark, rows):
     return spark.createDataFrame(full, cols + ", trade_day string")
 
 
-def test_invalid_row_reasons(spark):
+def test_invalid_row_reasons(spark, scratch):
     df = _snap(
         spark,
         [
@@ -44,12 +44,13 @@ def test_invalid_row_reasons(spark):
             (None, "20250303", {}),
             ("00000120250303093000 ", "20250304", {"uiOpenPx": None}),
             ("00000120250303093000", "20250303", {"arrBidPrice": "1 x"}),
+            ("00000120250303093000\n", "20250303", {}),
         ],
     )
-    rejected, accepted = quality.split_invalid_rows(df)
+    rejected, accepted = quality.split_invalid_rows(df, f"{scratch}/checked")
     reasons = sorted(tuple(r["reasons"]) for r in rejected.collect())
-    assert reasons == [("bad_book",), ("key_shape", "null_fields", "late"), ("null_key", "key_shape")]
-    assert accepted.count() + rejected.count() == df.count()
+    assert reasons == [("bad_book",), ("key_shape",), ("key_shape", "null_fields", "late"), ("null_key", "key_shape")]
+    assert accepted.collect() == df.limit(1).collect()
 
 
 def test_book_length_mismatch_rules(spark):
@@ -62,9 +63,7 @@ def test_book_length_mismatch_rules(spark):
             ("K4", "d", {"arrOfferNumOrders": None}),
         ],
     )
-    from ticklake.operators.records import parse_arrays
-
-    got = {r["CodeStruiDateTime"]: r for r in quality.book_length_mismatch(parse_arrays(df)).collect()}
+    got = {r["CodeStruiDateTime"]: r for r in quality.book_length_mismatch(df).collect()}
     assert set(got) == {"K2", "K4"}
     assert got["K2"]["bid_px"] == 3 and got["K4"]["ask_n"] is None
 

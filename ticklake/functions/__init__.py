@@ -1,4 +1,4 @@
-"""Column expressions used by the operators; all built-in, so they stay in codegen."""
+"""Column expressions used by the operators, all of built-in functions."""
 
 from ticklake.functions.books import (
     book_text_has_fraction,

@@ -26,7 +26,12 @@ def record_payload(columns: Sequence[str] = RECORD_COLUMNS) -> Column:
     return F.encode(record_json(columns), "UTF-8")
 
 
+def payload_text(payload: str | Column) -> Column:
+    """The payload as text; null where the bytes are not valid UTF-8."""
+    text = (F.col(payload) if isinstance(payload, str) else payload).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def parse_payload(payload: str | Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
     """UTF-8 JSON payload to a record struct; null when the payload is malformed."""
-    col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(F.decode(col, "UTF-8"), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(payload_text(payload), schema, {"mode": "PERMISSIVE"})

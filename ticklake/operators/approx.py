@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.schema import DAY, KEY
+from ticklake.sources.tables import ROW_IDENTITY, with_row_identity
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999, 1.0]
 
@@ -75,5 +76,11 @@ def approx_group_size_quantiles(
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; a fixed seed repeats the sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``.
+
+    The choice is a hash of the seed and the row's place in storage, so a fixed seed
+    gives the same sample however the files are split over tasks.  Call it directly
+    on a scan.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *ROW_IDENTITY), F.lit(1 << 40)) / (1 << 40)
+    return with_row_identity(df).where(draw < fraction).select(df.columns)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.payload import parse_payload, record_payload
+from ticklake.functions.payload import parse_payload, payload_text, record_payload
 from ticklake.schema import (
     ARRAY_COLUMNS,
     KEY,
@@ -119,13 +119,16 @@ def _field_type_ok(doc: Column, name: str) -> Column:
 def payload_problem(payload: str | Column, columns: Sequence[str] = RECORD_COLUMNS) -> Column:
     """``'not_json'``, ``'bad_type'`` or null for a record payload.
 
-    Not JSON: the text is not one complete JSON object.  Bad type: a present
+    Not JSON: the bytes are not UTF-8 text of one complete JSON object.  Bad type: a present
     field has the wrong JSON type (text for a number, number for text, a
     non-array for an array, or a non-integer element).  Absent and unknown
-    fields are fine.  The text is parsed once into a variant.
+    fields are fine.  The text is parsed once into a variant,
+    as the first of two array elements: text cut short or followed by more
+    leaves no such array.
     """
-    col = F.col(payload) if isinstance(payload, str) else payload
-    doc = F.try_parse_json(F.decode(col, "UTF-8"))
+    pair = F.try_parse_json(F.concat(F.lit("["), payload_text(payload), F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    doc = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     all_ok = F.lit(True)
     for name in columns:
@@ -134,7 +137,10 @@ def payload_problem(payload: str | Column, columns: Sequence[str] = RECORD_COLUM
 
 
 def unpack_records(cells: DataFrame, payload: str = "value") -> DataFrame:
-    """Typed records from well-formed payloads; absent fields null, unknown fields ignored."""
+    """Typed records from well-formed payloads; absent fields null, unknown fields ignored.
+
+    :func:`raw_cell_problems` lists the cells left out.
+    """
     good = cells.where(payload_problem(payload).isNull())
     return good.select(parse_payload(payload).alias("_r")).select(
         *[F.col(f"_r.{f.name}").alias(f.name) for f in RECORD_SCHEMA.fields]
@@ -210,6 +216,6 @@ def wide_cells_to_records(cells: DataFrame) -> DataFrame:
     """
     wide = cells.where(F.col("qualifier") != RAW)
     latest = wide.groupBy("row_key", "qualifier").agg(F.max(F.struct("written_at", "value")).alias("_v"))
-    text = latest.select("row_key", "qualifier", F.decode(F.col("_v.value"), "UTF-8").alias("_t"))
+    text = latest.select("row_key", "qualifier", F.make_valid_utf8(F.col("_v.value").cast("string")).alias("_t"))
     pivoted = text.groupBy("row_key").pivot("qualifier", WIDE_QUALIFIERS).agg(F.first("_t"))
     return pivoted.select("row_key", *WIDE_QUALIFIERS)

@@ -1,28 +1,19 @@
 """Numbering the rows that share a snapshot key, without skew.
 
 A key may hold a large share of all rows (a feed whose clock froze), and a
-window partitioned by key alone would send that key to one task.  Instead:
-
-1. A narrow pass counts rows per key.  Keys holding more than ``G`` rows are
-   *hot*, where ``G`` is chosen from the row count so that at most
-   ``max_hot_keys`` keys can be hot: the hot list has a proven size bound and
-   is broadcast.
-2. A hot key with ``n`` rows is split into ``ceil(n / G)`` sub-groups by a hash
-   of each row's storage identity; other keys form one group.  Counts per hot
-   sub-group (at most ``2 * max_hot_keys`` rows) give each sub-group its
-   offset, again a bounded broadcast.
-3. One exchange partitions the rows by (key, sub-group); ``row_number`` within
-   a sub-group plus its offset is the ordinal.
-
-Ordinals within a key are exactly 1..n.  Rows are ordered by their storage
-identity, so a recomputed partition assigns the same ordinals.
+window partitioned by key alone would send that key to one task.  So rows are
+numbered within each key and input file, and each file's numbers start where
+those of the files before it end.  A table sorted by key keeps nearly every key
+in one file, and a very frequent key in several: only the few keys that cross
+files need an offset.  Any other input is numbered as well, with more offsets.
+
+Ordinals within a key are exactly 1..n.  Rows are ordered by their place in
+storage, so a recomputed partition assigns the same ordinals.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import ORDINAL_WIDTH, suffix_key
@@ -31,33 +22,8 @@ from ticklake.sinks.paths import scratch_root
 from ticklake.sources.tables import ROW_FILE, ROW_IDENTITY, ROW_POS, with_row_identity
 
 ORDINAL = "ordinal"
-_GROUP = "_key_group"
-_GROUPS = "_key_groups"
-_OFFSET = "_key_offset"
-_HOT_KEY = "_hot_key"
-_HOT_GROUP = "_hot_group"
-
-# Smallest hot-key threshold: keys below this many rows are never split.
-MIN_HOT_ROWS = 100_000
-# Largest number of keys that may be treated as hot.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_threshold(total_rows: int, min_hot_rows: int = MIN_HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> int:
-    """Rows above which a key is split; at most ``max_hot_keys`` keys can exceed it."""
-    return max(min_hot_rows, math.ceil(total_rows / max_hot_keys))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage (a reliable checkpoint in the shared folder)."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _key_match(key: str, other: str, nulls_group: bool) -> Column:
-    if nulls_group:
-        return F.col(key).eqNullSafe(F.col(other))
-    return F.col(key) == F.col(other)
+# Largest number of offsets that is broadcast; beyond it the offsets are joined by a shuffle.
+MAX_BROADCAST_OFFSETS = 200_000
 
 
 def add_key_ordinals(
@@ -67,113 +33,42 @@ def add_key_ordinals(
     nulls_group: bool = True,
     range_partition: bool = False,
     start: DataFrame | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    total_rows: int | None = None,
 ) -> DataFrame:
     """Add ``ordinal`` (bigint): 1..n over the n rows of each key value.
 
     With ``nulls_group`` the null keys form one group and are numbered too;
     otherwise their ordinal is null.  With ``range_partition`` the single
-    exchange is a range partitioning by (key, sub-group), so the output
-    partitions hold ascending key ranges.  ``start`` (columns ``key`` and
-    ``start``, one row per non-null key) shifts a key's ordinals to
-    start+1..start+n.  ``df`` should come straight from a scan (see
-    :func:`with_row_identity`); counting its rows is the one action.
+    exchange is a range partitioning by (key, file), so the output partitions
+    hold ascending key ranges.  ``start`` (columns ``key`` and ``start``, one row
+    per non-null key) shifts a key's ordinals to start+1..start+n.  ``df`` should
+    come straight from a scan (see :func:`with_row_identity`).
     """
     data = with_row_identity(df)
-    identity_added = [c for c in ROW_IDENTITY if c not in df.columns]
-    n_rows = data.count() if total_rows is None else total_rows
-    threshold = hot_threshold(n_rows, min_hot_rows, max_hot_keys)
+    added = [c for c in ROW_IDENTITY if c not in df.columns]
 
-    # Hot keys: at most n_rows / threshold <= max_hot_keys of them.
-    sizes = data.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = data.groupBy(key, ROW_FILE).agg(F.count(F.lit(1)).alias("_n"))
     if not nulls_group:
-        sizes = sizes.where(F.col(key).isNotNull())
-    hot = sizes.where(F.col("_n") > threshold).select(
-        F.col(key).alias(_HOT_KEY), F.ceil(F.col("_n") / F.lit(threshold)).cast("bigint").alias(_GROUPS)
-    )
-    # Computed once and written to the shared checkpoint folder: the plan below
-    # uses it three times, and it is small by construction.
-    hot = _materialize(hot)
-    if hot.isEmpty():
-        return _number_plain(data, key, ordinal, nulls_group, range_partition, start, identity_added)
-    hot = F.broadcast(hot)
-    split = data.join(hot, _key_match(key, _HOT_KEY, nulls_group), "left").drop(_HOT_KEY)
-    # Sub-group 0 holds a whole ordinary key; a hot key's rows spread over 1..g.
-    split = split.withColumn(
-        _GROUP,
-        F.when(F.col(_GROUPS).isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.pmod(F.xxhash64(F.col(ROW_FILE), F.col(ROW_POS)), F.col(_GROUPS)) + 1
-        ),
-    )
-
-    # Offsets of hot sub-groups: at most 2 * max_hot_keys rows.
-    hot_groups = (
-        split.where(F.col(_GROUPS).isNotNull())
-        .groupBy(key, _GROUP)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    split = split.drop(_GROUPS)
-    before = Window.partitionBy(key).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = hot_groups.select(
-        F.col(key).alias(_HOT_KEY),
-        F.col(_GROUP).alias(_HOT_GROUP),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(_OFFSET),
-    )
+        counts = counts.where(F.col(key).isNotNull())
+    before = Window.partitionBy(key).orderBy(ROW_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if start is not None:
-        hot_keys = F.broadcast(hot.select(F.col(_HOT_KEY).alias(key)))
-        hot_start = start.join(hot_keys, key, "left_semi").select(F.col(key).alias("_sk"), F.col("start"))
-        offsets = offsets.join(F.broadcast(hot_start), F.col(_HOT_KEY) == F.col("_sk"), "left").select(
-            _HOT_KEY, _HOT_GROUP, (F.col(_OFFSET) + F.coalesce(F.col("start"), F.lit(0))).alias(_OFFSET)
+        offsets = offsets.join(start.select(key, "start"), key, "left").withColumn(
+            "_offset", F.col("_offset") + F.coalesce(F.col("start"), F.lit(0))
         )
-    offsets = _materialize(offsets)
-
-    if range_partition:
-        split = split.repartitionByRange(F.col(key).asc_nulls_first(), F.col(_GROUP))
-    within = Window.partitionBy(key, _GROUP).orderBy(ROW_FILE, ROW_POS)
-    numbered = split.withColumn("_r", F.row_number().over(within))
-    numbered = numbered.join(
-        F.broadcast(offsets),
-        _key_match(key, _HOT_KEY, nulls_group) & (F.col(_GROUP) == F.col(_HOT_GROUP)),
-        "left",
-    ).drop(_HOT_KEY, _HOT_GROUP)
-    value = F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col("_r")
-    if start is not None:
-        # Ordinary keys: joined on (key, sub-group 0), which the window's
-        # exchange already clusters, so a hot key never lands in one task.
-        plain = start.select(key, F.lit(0).cast("bigint").alias(_GROUP), F.col("start").alias("_start"))
-        numbered = numbered.join(plain, [key, _GROUP], "left")
-        value = value + F.coalesce(F.col("_start"), F.lit(0))
-    value = value.cast("bigint")
-    if not nulls_group:
-        value = F.when(F.col(key).isNotNull(), value)
-    helpers = [_GROUP, "_r", _OFFSET, "_start", *identity_added]
-    return numbered.withColumn(ordinal, value).drop(*[c for c in helpers if c in numbered.columns])
-
+    scratch_root(df.sparkSession)
+    offsets = offsets.where("_offset > 0").select(F.col(key).alias("_key"), F.col(ROW_FILE).alias("_file"), "_offset").checkpoint()
+    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
 
-def _number_plain(
-    data: DataFrame,
-    key: str,
-    ordinal: str,
-    nulls_group: bool,
-    range_partition: bool,
-    start: DataFrame | None,
-    identity_added: list[str],
-) -> DataFrame:
-    """Numbering when no key is hot: one exchange by key, a window, and the optional start."""
     if range_partition:
-        data = data.repartitionByRange(F.col(key).asc_nulls_first())
-    numbered = data.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(ROW_FILE, ROW_POS)))
-    value = F.col("_r")
-    if start is not None:
-        numbered = numbered.join(start.select(key, F.col("start").alias("_start")), key, "left")
-        value = value + F.coalesce(F.col("_start"), F.lit(0))
-    value = value.cast("bigint")
+        data = data.repartitionByRange(F.col(key).asc_nulls_first(), F.col(ROW_FILE))
+    within = Window.partitionBy(key, ROW_FILE).orderBy(ROW_POS)
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col(ROW_FILE) == F.col("_file"))
+    numbered = data.withColumn("_place", F.row_number().over(within)).join(offsets, same, "left")
+    value = (F.col("_place") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
     if not nulls_group:
         value = F.when(F.col(key).isNotNull(), value)
-    helpers = ["_r", "_start", *identity_added]
-    return numbered.withColumn(ordinal, value).drop(*[c for c in helpers if c in numbered.columns])
+    return numbered.withColumn(ordinal, value).drop("_place", "_key", "_file", "_offset", *added)
 
 
 def key_ordinals(df: DataFrame, key: str = KEY, **kwargs) -> DataFrame:

@@ -50,8 +50,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def book_lengths(columns: Sequence[str]) -> list[Column]:
-    """Length of each array column; null for a null array."""
-    return [F.when(F.col(c).isNotNull(), F.size(c)) for c in columns]
+    """Number of pieces of each book text, the length of its parsed array; null for null text."""
+    return [F.when(F.col(c).isNotNull(), F.size(F.split(F.trim(c), " "))) for c in columns]
 
 
 def _side_mismatch(lengths: Sequence[Column]) -> Column:
@@ -64,7 +64,7 @@ def _side_mismatch(lengths: Sequence[Column]) -> Column:
 
 
 def book_length_mismatch(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows whose parallel book lists (price, quantity, order count) differ in length."""
+    """Rows whose parallel book texts (price, quantity, order count) hold lists that differ in length."""
     bid = book_lengths(BID_COLUMNS[:3])
     ask = book_lengths(OFFER_COLUMNS[:3])
     names = ["bid_px", "bid_qty", "bid_n", "ask_px", "ask_qty", "ask_n"]
@@ -109,7 +109,7 @@ def rejection_reasons(key: str = KEY, columns: Sequence[str] = ARRAY_COLUMNS) ->
     """The reasons a raw feed row cannot be loaded, in a fixed order; empty when none."""
     checks = [
         ("null_key", F.col(key).isNull()),
-        ("key_shape", ~F.coalesce(F.col(key).rlike(r"^[0-9]{20}$"), F.lit(False))),
+        ("key_shape", ~F.coalesce(F.col(key).rlike(r"^[0-9]{20}\z"), F.lit(False))),
         ("null_fields", F.greatest(*[F.col(c).isNull().cast("int") for c in LONG_COLUMNS]) == 1),
         (
             "bad_book",
@@ -124,12 +124,16 @@ def rejection_reasons(key: str = KEY, columns: Sequence[str] = ARRAY_COLUMNS) ->
     return F.filter(reasons, lambda r: r.isNotNull())
 
 
-def split_invalid_rows(df: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
-    """(rejected rows as key, trade_day, reasons; accepted rows unchanged)."""
-    flagged = df.withColumn("_reasons", rejection_reasons(key))
-    rejected = flagged.where(F.size("_reasons") > 0).select(key, DAY, F.col("_reasons").alias("reasons"))
-    accepted = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-    return rejected, accepted
+def split_invalid_rows(df: DataFrame, path: str, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+    """(rejected rows as key, trade_day, reasons; accepted rows unchanged), kept under ``path``.
+
+    The rows are checked and written once, in a folder for either kind.
+    """
+    flagged = df.withColumn("_reasons", rejection_reasons(key)).withColumn("accepted", F.size("_reasons") == 0)
+    flagged.write.partitionBy("accepted").parquet(path)
+    stored = df.sparkSession.read.schema(flagged.schema).parquet(path)
+    rejected = stored.where(~F.col("accepted")).select(key, DAY, F.col("_reasons").alias("reasons"))
+    return rejected, stored.where("accepted").select(df.columns)
 
 
 # A collision k1 + ordinal(i) = k2 + ordinal(j) with k1 shorter needs i to have
@@ -145,7 +149,7 @@ def suffix_collisions(df: DataFrame, key: str = KEY) -> DataFrame:
     Suffixing key k held by n rows yields k + ordinal(1..n).  Two keys can only
     produce the same text when the shorter one, k1, is a prefix of the longer,
     k2 = k1 + x with x digits not starting with 0, and k1 holds at least 100000
-    rows.  Such keys are few (at most rows / 100000), so they are broadcast; the
+    rows.  Such keys are few (at most rows / 100000); the
     rest is arithmetic on (key, count) rows: k2's ordinal j collides with
     i = int(x + ordinal(j)) when i <= n1.  Colliding ordinals are enumerated
     in chunks spread over tasks, so the work is proportional to the output.
@@ -166,7 +170,7 @@ def suffix_collisions(df: DataFrame, key: str = KEY) -> DataFrame:
         F.expr("substring(_k2, 1, _l)").alias("_k1"),
         F.expr("substring(_k2, _l + 1)").alias("_x"),
     ).where(F.col("_x").rlike(r"^[1-9][0-9]{0,12}$"))
-    pairs = longer.join(F.broadcast(big), "_k1")
+    pairs = longer.join(big, "_k1")
     # p = digits of k2's ordinal text: 5 for j < 100000, else the digits of j.
     digits = F.explode(F.sequence(F.lit(5), F.lit(18) - F.length("_x"))).alias("_p")
     spans = pairs.select("_k1", "_n1", "_k2", "_n2", "_x", digits)

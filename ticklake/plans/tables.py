@@ -201,7 +201,7 @@ WHERE ((bid_px IS NOT NULL OR bid_qty IS NOT NULL OR bid_n IS NOT NULL)
 
 def book_length_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose parallel book lists differ in length."""
-    return quality.book_length_mismatch(records.parse_arrays(snapshots(spark, tables_dir)))
+    return quality.book_length_mismatch(snapshots(spark, tables_dir))
 
 
 def array_token_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,9 +210,8 @@ def array_token_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_row_quarantine(spark: SparkSession, tables_dir: str, clean_path: str | None = None) -> DataFrame:
-    """Rejected feed rows with their reasons; accepted rows are written to ``clean_path``."""
-    rejected, accepted = quality.split_invalid_rows(snapshots(spark, tables_dir))
-    write_new_parquet(accepted, clean_path or run_folder(spark, "accepted"))
+    """Rejected feed rows with their reasons; accepted rows are kept below ``clean_path`` too."""
+    rejected, _ = quality.split_invalid_rows(snapshots(spark, tables_dir), clean_path or run_folder(spark, "accepted"))
     return rejected
 
 
@@ -342,9 +341,13 @@ def store_raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.raw_cell_problems(table(spark, tables_dir, CELLS))
 
 
-def unpack_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed records from the stored JSON cells that are well formed, every version."""
+def unpack_records(spark: SparkSession, tables_dir: str, damaged_path: str | None = None) -> DataFrame:
+    """Typed records from the stored JSON cells that are well formed, every version.
+
+    Row key, version and fault of every other cell are written to ``damaged_path``.
+    """
     raw = table(spark, tables_dir, CELLS).where(F.col("qualifier") == cells.RAW)
+    write_new_parquet(cells.raw_cell_problems(raw), damaged_path or run_folder(spark, "damaged-cells"))
     return cells.unpack_records(raw)
 
 

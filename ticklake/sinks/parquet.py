@@ -17,9 +17,13 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` reads any file at or under ``path``."""
-    spark = df.sparkSession
-    return any(under(spark, f, path) for f in df.inputFiles())
+    """True when the plan of ``df`` reads any file at or under ``path``.
+
+    Folders are compared, not every file, so a table of many files costs little.
+    """
+    files, name = df.inputFiles(), path.rstrip("/").rpartition("/")[2]
+    places = {f.rpartition("/")[0] for f in files} | {f for f in files if f.endswith(f"/{name}")}
+    return any(under(df.sparkSession, place, path) for place in places)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
