@@ -626,22 +626,22 @@ def _snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running rows per key over the snapshot stream, read after the stream has caught up."""
-    from ticklake.sinks.stores import VersionedTable
     from ticklake.streaming.counts import running_key_counts
+    from ticklake.streaming.sinks import LatestTotals
 
     folder = run_folder(spark, "stream-key-counts")
-    out = VersionedTable(spark, f"{folder}/counts", schema=T_KEY_ROWS)
+    out = LatestTotals(spark, f"{folder}/counts", T_KEY_ROWS, [KEY])
     running_key_counts(_snapshot_stream(spark, tables_dir), out, f"{folder}/checkpoint").awaitTermination()
     return out.read()
 
 
 def stream_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running rows and null keys per delivered day over the snapshot stream."""
-    from ticklake.sinks.stores import VersionedTable
     from ticklake.streaming.counts import running_day_counts
+    from ticklake.streaming.sinks import LatestTotals
 
     folder = run_folder(spark, "stream-day-counts")
-    out = VersionedTable(spark, f"{folder}/counts", schema=T_DAY_ROWS)
+    out = LatestTotals(spark, f"{folder}/counts", T_DAY_ROWS, [DAY])
     running_day_counts(_snapshot_stream(spark, tables_dir), out, f"{folder}/checkpoint").awaitTermination()
     return out.read()
 
@@ -655,13 +655,19 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/late")
 
 
+STREAM_DROP_REPEATS_SQL = DISTINCT_SNAPSHOTS_SQL
+
+
 def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The snapshot stream with resent rows dropped within a time bound."""
+    """The snapshot stream without resent rows."""
     from ticklake.streaming.counts import drop_repeats_stream
+    from ticklake.streaming.sinks import BatchParts
 
     folder = run_folder(spark, "stream-dedup")
-    drop_repeats_stream(_snapshot_stream(spark, tables_dir), f"{folder}/rows", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/rows")
+    stream = _snapshot_stream(spark, tables_dir)
+    parts = BatchParts(spark, f"{folder}/rows", stream.schema)
+    drop_repeats_stream(stream, parts, f"{folder}/checkpoint").awaitTermination()
+    return parts.read()
 
 
 STREAM_KEY_COUNTS_SQL = KEY_COUNTS_SQL

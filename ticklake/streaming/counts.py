@@ -8,14 +8,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.quality import late_rows
-from ticklake.schema import DAY, KEY, RECORD_COLUMNS
-from ticklake.sinks.stores import VersionedTable
-from ticklake.streaming.sinks import upsert_by_keys
+from ticklake.schema import DAY, KEY
+from ticklake.streaming.sinks import BatchParts, LatestTotals, stream_id
+
+
+#: The file source forgets files older than its newest by more than this; feed files may arrive at any age.
+NEVER = "36500d"
 
 
 def snapshot_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Snapshot rows of the Parquet files under ``path`` as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Snapshot rows of the Parquet files under ``path`` as a stream, however old a file is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -31,23 +34,22 @@ def _run(df: DataFrame, checkpoint: str, sink) -> StreamingQuery:
     )
 
 
-def running_key_counts(stream: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
-    """Rows per key so far (null keys as one row), kept in ``table``.
+def running_key_counts(stream: DataFrame, totals: LatestTotals, checkpoint: str) -> StreamingQuery:
+    """Rows per key so far (null keys as one row), kept in ``totals``.
 
-    The count is a streaming aggregate whose state lives in the checkpoint;
-    each batch's changed totals replace the table's rows for those keys.
+    The count is a streaming aggregate whose state lives in the checkpoint; each
+    batch appends only the totals that it changed.
     """
-    counts = stream.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
-    return _run(counts, checkpoint, upsert_by_keys(table, [KEY]))
+    return _run(stream.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows")), checkpoint, totals.sink(checkpoint))
 
 
-def running_day_counts(stream: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
-    """Rows and null-key rows per delivered day so far, kept in ``table``."""
+def running_day_counts(stream: DataFrame, totals: LatestTotals, checkpoint: str) -> StreamingQuery:
+    """Rows and null-key rows per delivered day so far, kept in ``totals``."""
     counts = stream.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(KEY).isNull()).alias("null_keys"),
     )
-    return _run(counts, checkpoint, upsert_by_keys(table, [DAY]))
+    return _run(counts, checkpoint, totals.sink(checkpoint))
 
 
 def late_row_stream(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -61,25 +63,22 @@ def late_row_stream(stream: DataFrame, output: str, checkpoint: str) -> Streamin
     )
 
 
-def event_time() -> F.Column:
-    """The snapshot's time from its key; the delivering day's start when the key has none."""
-    from_key = F.try_to_timestamp(F.substring(KEY, 7, 14), F.lit("yyyyMMddHHmmss"))
-    return F.coalesce(from_key, F.try_to_timestamp(F.col(DAY), F.lit("yyyyMMdd")))
+def drop_repeats_stream(stream: DataFrame, parts: BatchParts, checkpoint: str) -> StreamingQuery:
+    """Add rows to ``parts``, leaving out whole-row repeats (nulls equal) of anything added before.
 
+    A resent line comes in the file of the same delivering day, so a batch is
+    compared with itself and with the stored rows of its days only.  Late rows and
+    rows of a stopped clock are kept: no row is dropped for its time.
+    """
 
-def drop_repeats_stream(stream: DataFrame, output: str, checkpoint: str, bound: str = "10 minutes") -> StreamingQuery:
-    """Append rows to ``output``, dropping whole-row repeats that arrive within ``bound``.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = parts.part(stream_id(batch.sparkSession, checkpoint), batch_id)
 
-    Resent lines arrive close to their original, so repeats are found within
-    an event-time watermark; state older than the bound is dropped, keeping
-    memory bounded on an endless stream.
-    """
-    timed = stream.withColumn("_event_time", event_time())
-    deduped = timed.withWatermark("_event_time", bound).dropDuplicatesWithinWatermark(RECORD_COLUMNS + [DAY])
-    return (
-        deduped.drop("_event_time").writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output)
-    )
+        def new_rows() -> DataFrame:
+            days = [r[0] for r in batch.select(DAY).distinct().collect()]
+            stored = parts.read(before=part).where(F.col(DAY).isin(days) | F.col(DAY).isNull())
+            return batch.select(*parts.schema.fieldNames()).subtract(stored)
+
+        parts.add(part, new_rows)
+
+    return _run(stream, checkpoint, write)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.operators.cells import kv_cells
+from ticklake.functions.keys import suffix_key
+from ticklake.operators.cells import CELL_ID, kv_cells
 from ticklake.operators.ordinals import ORDINAL, add_key_ordinals
 from ticklake.operators.records import parse_arrays
 from ticklake.schema import DAY, KEY, RAW_SCHEMA, RECORD_SCHEMA, conform
-from ticklake.sinks.stores import CellTable, VersionedTable
+from ticklake.sinks.stores import CELL_SCHEMA, CellTable
 from ticklake.sources.feeds import CSV_READ_OPTIONS
-from ticklake.functions.keys import suffix_key
-from ticklake.streaming.sinks import batch_done, mark_batch
+from ticklake.streaming.counts import NEVER
+from ticklake.streaming.sinks import BatchParts, stream_id
 
 FEED_GLOB = "*/data.csv"
 
@@ -23,9 +24,10 @@ def feed_file_stream(spark: SparkSession, feed_root: str, schema: T.StructType =
     """Rows of feed files as they appear under ``<feed_root>/<day>/data.csv``.
 
     The file source remembers which files it has read in the query's
-    checkpoint, so each file is read exactly once across restarts.
+    checkpoint, so each file is read exactly once across restarts, also one
+    that arrives with an old date.
     """
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("maxFileAge", NEVER).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.csv(f"{feed_root.rstrip('/')}/{FEED_GLOB}")
@@ -53,87 +55,88 @@ def ingest_feed_stream(
     )
 
 
+COUNTS_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("rows", T.LongType())])
+
+
 class StreamKeyNumbering:
     """Suffix keys batch by batch, continuing each key's numbering across batches.
 
-    State is a versioned table of (key, rows so far).  For a batch: the keys'
-    counts so far are the starting ordinals, the batch is numbered with the
-    skew-safe ordinal operator, its suffixed rows are written as the batch's
-    part, then the counts are advanced.  Each step checks whether it already
-    happened, so a replayed batch yields the same rows and counts.
+    A batch leaves two parts: its rows per key, and its suffixed rows.  Its numbering
+    starts after the sum of the counts of the parts before it.  Both parts are written
+    once and depend only on the batch and on earlier parts, so a batch that was stopped
+    after any step and replayed gives the same keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.root}/counts", schema=T.StructType(
-            [T.StructField(KEY, T.StringType()), T.StructField("rows", T.LongType())]
-        ))
-
-    def part(self, batch_id: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/rows/batch={batch_id:010d}")
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str):
+        self.checkpoint = checkpoint
+        self.counts = BatchParts(spark, f"{root.rstrip('/')}/counts", COUNTS_SCHEMA)
+        self.numbered = BatchParts(spark, f"{root.rstrip('/')}/rows", RECORD_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_done(self.spark, self.root, batch_id):
-            return
-        part = self.part(batch_id)
-        counts = self.state.read()
-        if part.current_path() is None:
-            start = counts.select(KEY, F.col("rows").alias("start"))
-            numbered = add_key_ordinals(batch, nulls_group=False, start=start)
-            suffixed = numbered.withColumn(KEY, suffix_key(F.col(KEY), F.col(ORDINAL))).drop(ORDINAL)
-            part.commit(suffixed.select(*RECORD_SCHEMA.fieldNames()))
-        added = batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-        advanced = counts.join(added, KEY, "full_outer").select(
-            KEY, (F.coalesce(F.col("rows"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("rows")
-        )
-        self.state.commit(advanced)
-        mark_batch(self.spark, self.root, batch_id)
+        part = self.counts.part(stream_id(batch.sparkSession, self.checkpoint), batch_id)
+        self.counts.add(part, lambda: self._count(batch))
+        self.numbered.add(part, lambda: self._number(batch, part))
 
-    def rows(self) -> DataFrame:
-        from ticklake.sinks.paths import child_dirs
+    def _count(self, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
 
-        paths = [self.part(int(n.split("=")[1])).current_path() for n in child_dirs(self.spark, f"{self.root}/rows")]
-        paths = [p for p in paths if p]
-        if not paths:
-            return self.spark.createDataFrame([], RECORD_SCHEMA)
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
+    def _number(self, batch: DataFrame, part: str) -> DataFrame:
+        keys = self._count(batch).select(KEY)
+        start = self.counts.read(before=part).join(keys, KEY, "left_semi").groupBy(KEY).agg(F.sum("rows").alias("start"))
+        numbered = add_key_ordinals(batch, nulls_group=False, start=start)
+        return numbered.withColumn(KEY, suffix_key(F.col(KEY), F.col(ORDINAL))).drop(ORDINAL)
+
+    def rows(self) -> DataFrame:
+        return self.numbered.read()
 
 
-def number_keys_stream(stream: DataFrame, numbering: StreamKeyNumbering, checkpoint: str) -> StreamingQuery:
+def number_keys_stream(stream: DataFrame, numbering: StreamKeyNumbering) -> StreamingQuery:
     """Run ``numbering`` over each micro-batch of typed records (available data, then stop)."""
     return (
         stream.select(*RECORD_SCHEMA.fieldNames())
         .writeStream.foreachBatch(numbering)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", numbering.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
 class StreamCellUpsert:
-    """Upsert each batch's cells into a cell table; null-key records go to a quarantine folder."""
+    """Put each batch's cells into a cell table; null-key records go to a quarantine.
+
+    A batch appends its cells beside the table's starting content, and reading takes
+    the latest write of each cell, so no batch rewrites the table.
+    """
 
-    def __init__(self, spark: SparkSession, kv_root: str, quarantine_root: str):
-        self.spark = spark
-        self.table = CellTable(spark, kv_root)
-        self.quarantine_root = quarantine_root.rstrip("/")
+    def __init__(self, spark: SparkSession, table: CellTable, root: str, checkpoint: str):
+        self.table = table
+        self.checkpoint = checkpoint
+        self.put = BatchParts(spark, f"{root.rstrip('/')}/cells", T.StructType([*CELL_SCHEMA.fields, T.StructField("_batch", T.LongType())]))
+        self.quarantine = BatchParts(spark, f"{root.rstrip('/')}/null-keys", RECORD_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_done(self.spark, self.table.root, batch_id):
-            return
-        quarantine = VersionedTable(self.spark, f"{self.quarantine_root}/batch={batch_id:010d}")
-        if quarantine.current_path() is None:
-            quarantine.commit(batch.where(F.col(KEY).isNull()))
-        self.table.upsert(kv_cells(batch))
-        mark_batch(self.spark, self.table.root, batch_id)
+        part = self.put.part(stream_id(batch.sparkSession, self.checkpoint), batch_id)
+
+        def cells() -> DataFrame:
+            put = kv_cells(batch)
+            self.table.check(put)
+            return put.withColumn("_batch", F.lit(int(part[:8])).cast("long"))
 
+        self.put.add(part, cells)
+        self.quarantine.add(part, lambda: batch.where(F.col(KEY).isNull()))
 
-def upsert_cells_stream(stream: DataFrame, upsert: StreamCellUpsert, checkpoint: str) -> StreamingQuery:
+    def read(self) -> DataFrame:
+        """The table's current cells."""
+        start = self.table.read().withColumn("_batch", F.lit(-1).cast("long"))
+        latest = start.unionByName(self.put.read()).groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value")).alias("_last"))
+        return latest.select(*CELL_ID, "_last.value")
+
+
+def upsert_cells_stream(stream: DataFrame, upsert: StreamCellUpsert) -> StreamingQuery:
     """Run ``upsert`` over each micro-batch of suffixed records (available data, then stop)."""
     return (
         stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", upsert.checkpoint)
         .trigger(availableNow=True)
         .start()
     )

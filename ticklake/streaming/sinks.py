@@ -1,48 +1,82 @@
-"""Exactly-once micro-batch sinks on versioned tables.
+"""Exactly-once micro-batch sinks.
 
-``foreachBatch`` may replay a batch after a restart.  These sinks record each
-finished batch id next to the table and skip a batch already recorded; a
-batch stopped half-way is redone from the same input and gives the same
-result, since every write is a new version built from the current one.
+``foreachBatch`` may replay a batch after a restart.  What a batch writes goes to a
+folder named after the stream and the batch, and is written once: a replay finds it
+and goes on with the next step.  A stream is known by the id that Spark keeps in its
+checkpoint, so several streams may feed one table, and a stream that starts over
+with a new checkpoint counts as another one.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticklake.sinks.paths import exists
+from ticklake.sinks.paths import child_dirs
 from ticklake.sinks.stores import VersionedTable
 
 
-def batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return exists(spark, f"{root}/_batches/{batch_id:010d}/_SUCCESS")
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream whose progress lies in ``checkpoint``."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata", wholetext=True).first()[0])["id"]
 
 
-def mark_batch(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode("overwrite").json(
-        f"{root}/_batches/{batch_id:010d}"
-    )
+class BatchParts:
+    """A table that grows by one part for each micro-batch of any number of streams.
 
+    Parts are numbered in the order in which their batches first arrived.
+    """
 
-def upsert_by_keys(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces rows of ``table`` sharing ``keys`` with the batch's.
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
 
-    Keys compare null-safely, so a null key is one row like any other.  Meant
-    for aggregates in update mode, whose rows carry new totals rather than
-    increments, so replaying a batch is harmless.
-    """
+    def _names(self) -> list[str]:
+        return [n for n in child_dirs(self.spark, self.root) if n[:8].isdigit()]
+
+    def part(self, stream: str, batch_id: int) -> str:
+        """The name of a batch's part: the one it has, else the next free one."""
+        names, own = self._names(), f"-{stream}-{batch_id}"
+        return next((n for n in names if n.endswith(own)), f"{len(names):08d}{own}")
+
+    def add(self, part: str, rows: Callable[[], DataFrame]) -> None:
+        """Write a part, unless it is complete already."""
+        table = VersionedTable(self.spark, f"{self.root}/{part}")
+        if not table.exists():
+            table.commit(rows().select(*self.schema.fieldNames()))
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """All rows, or those of the parts before ``before``."""
+        names = [n for n in self._names() if before is None or n < before]
+        paths = [p for p in (VersionedTable(self.spark, f"{self.root}/{n}").current_path() for n in names) if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class LatestTotals:
+    """Running totals by key: each batch appends its changed totals, and reading takes the latest."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.columns = schema.fieldNames()
+        self.parts = BatchParts(spark, root, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
+
+    def sink(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function for an aggregate in update mode, whose rows carry new totals."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            part = self.parts.part(stream_id(batch.sparkSession, checkpoint), batch_id)
+            self.parts.add(part, lambda: batch.withColumn("_batch", F.lit(int(part[:8])).cast("long")))
+
+        return write
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_done(spark, table.root, batch_id):
-            return
-        current = table.read()
-        same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
-        kept = current.join(batch, same, "left_anti")
-        table.commit(kept.unionByName(batch.select(*current.columns)))
-        mark_batch(spark, table.root, batch_id)
-
-    return write
+    def read(self) -> DataFrame:
+        values = [c for c in self.columns if c not in self.keys]
+        latest = self.parts.read().groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_last"))
+        return latest.select(*self.keys, *[f"_last.{c}" for c in values]).select(*self.columns)
