@@ -69,7 +69,7 @@ def test_document_upsert_by_key(spark, scratch):
     schema = "CodeStruiDateTime string, uiOpenPx bigint"
     docs = DocumentCollection(spark, f"{scratch}/docs", spark.createDataFrame([], schema).schema)
     docs.replace(spark.createDataFrame([("a", 1), ("b", 2), (None, 9)], schema))
-    _, quarantined = docs.upsert(spark.createDataFrame([("b", 3), ("c", None), (None, 8)], schema))
+    docs.upsert(spark.createDataFrame([("b", 3), ("c", None), (None, 8)], schema), f"{scratch}/null-keys")
     got = sorted(map(tuple, docs.read().collect()), key=repr)
     assert got == sorted([("a", 1), ("b", 3), ("c", None), (None, 9)], key=repr)
-    assert quarantined.count() == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/null-keys").collect()] == [(None, 8)]

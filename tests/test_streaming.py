@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.cells import kv_cells
 from ticklake.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from ticklake.sinks.stores import CellTable
+from ticklake.sinks.stores import CellTable, PartTable
 from ticklake.streaming.counts import drop_repeats_stream, running_key_counts, snapshot_stream
 from ticklake.streaming.feeds import StreamCellUpsert, StreamKeyNumbering, number_keys_stream, upsert_cells_stream
-from ticklake.streaming.sinks import BatchParts, LatestTotals
+from ticklake.streaming.sinks import LatestTotals
 
 KEY = "CodeStruiDateTime"
 DAY_SCHEMA = f"{KEY} string, trade_day string"
@@ -40,7 +40,7 @@ def test_running_key_counts_survive_restart(spark, scratch):
 
 
 def test_a_file_with_an_old_date_is_read(spark, scratch):
-    out = BatchParts(spark, f"{scratch}/out", _schema(spark, DAY_SCHEMA))
+    out = PartTable(spark, f"{scratch}/out", _schema(spark, DAY_SCHEMA))
     for name, age in (("1", 0), ("2", 10 * 86_400)):
         spark.createDataFrame([(name, "d")], DAY_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
         for file in os.listdir(f"{scratch}/in/{name}"):
@@ -57,13 +57,13 @@ def test_repeats_are_dropped_across_batches_and_nothing_else(spark, scratch, dat
     for day in days:
         rows.where(F.col("trade_day") == day).coalesce(1).write.parquet(f"{scratch}/in/{day}")
     rows.where(F.col("trade_day") == days[0]).coalesce(1).write.parquet(f"{scratch}/in/z-resent")
-    out = BatchParts(spark, f"{scratch}/out", rows.schema)
+    out = PartTable(spark, f"{scratch}/out", rows.schema)
     drop_repeats_stream(snapshot_stream(spark, f"{scratch}/in/*", rows.schema, files_per_batch=1), out, f"{scratch}/ckpt").awaitTermination()
     assert Counter(map(tuple, out.read().collect())) == Counter(set(map(tuple, rows.collect())))
 
 
 def test_two_streams_into_one_table_both_arrive(spark, scratch):
-    out = BatchParts(spark, f"{scratch}/out", _schema(spark, DAY_SCHEMA))
+    out = PartTable(spark, f"{scratch}/out", _schema(spark, DAY_SCHEMA))
     for name in ("a", "b"):
         spark.createDataFrame([(name, "d")], DAY_SCHEMA).write.parquet(f"{scratch}/{name}/1")
         stream = snapshot_stream(spark, f"{scratch}/{name}/*", _schema(spark, DAY_SCHEMA))
@@ -106,11 +106,11 @@ def test_numbering_goes_on_after_a_stop_at_any_step(spark, scratch, monkeypatch,
 def test_cells_of_later_batches_replace_those_before(spark, scratch):
     table = CellTable(spark, f"{scratch}/kv")
     table.replace(kv_cells(_records(spark, ["old", "a"], price=0)))
-    upsert = StreamCellUpsert(spark, table, f"{scratch}/stream", f"{scratch}/ckpt")
+    upsert = StreamCellUpsert(table, f"{scratch}/null-keys", f"{scratch}/ckpt")
     for price, keys in enumerate([["a", "b", None], ["b", "c"]], 1):
         _records(spark, keys, price).write.parquet(f"{scratch}/in/{price}")
         stream = snapshot_stream(spark, f"{scratch}/in/*", RECORD_SCHEMA, files_per_batch=1)
         upsert_cells_stream(stream, upsert).awaitTermination()
     want = {r["row_key"]: bytes(r["value"]) for k, p in (("old", 0), ("a", 1), ("b", 2), ("c", 2)) for r in kv_cells(_records(spark, [k], p)).collect()}
-    assert {r["row_key"]: bytes(r["value"]) for r in upsert.read().collect()} == want
+    assert {r["row_key"]: bytes(r["value"]) for r in table.read().collect()} == want
     assert upsert.quarantine.read().count() == 1

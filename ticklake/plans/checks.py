@@ -17,7 +17,7 @@ def suffix_roundtrip(staged: DataFrame, final: DataFrame, key: str = KEY) -> Dat
     ``restored_equal`` holds when, for every input key k with n rows, the
     output holds exactly k + ordinal(1..n), and the other 40 columns agree as
     a multiset.  Keys are checked with an aggregate and an outer join, values
-    with ``exceptAll`` both ways (nulls equal); no table is collected.
+    by one grouped sum over both tables (nulls equal); no table is collected.
     """
     others = [c for c in RECORD_COLUMNS if c != key]
     counts_in = staged.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -32,7 +32,8 @@ def suffix_roundtrip(staged: DataFrame, final: DataFrame, key: str = KEY) -> Dat
         ~F.coalesce(F.col("_e") == F.col("_p"), F.lit(False))
     )
     left, right = staged.select(*others), final.select(*others)
-    values_equal = left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    both = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
+    values_equal = both.groupBy(*others).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
     null_in = staged.where(F.col(key).isNull()).count()
     null_out = final.where(F.col(key).isNull()).count()
     restored = key_diff.isEmpty() and values_equal and null_in == null_out

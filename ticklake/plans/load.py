@@ -19,13 +19,16 @@ from ticklake.operators.cells import (
     CELL_COLUMNS,
     kv_cells,
     latest_wide_rows,
+    require_unique_cells,
     wide_cells,
     wide_text_rows,
 )
-from ticklake.operators.ordinals import continue_key_ordinals, unique_keys
+from ticklake.operators.ordinals import unique_keys
 from ticklake.operators.quality import split_null_keys
 from ticklake.operators.records import parse_arrays
+from ticklake.plans.numbered import NumberedTable
 from ticklake.schema import ALL_TEXT_SCHEMA, KEY, RECORD_SCHEMA, conform, conforms_exactly
+from ticklake.sinks.connectors import write_cells, write_documents
 from ticklake.sinks.parquet import overwrite_parquet, write_new_parquet
 from ticklake.sinks.paths import exists
 from ticklake.sinks.stores import CellTable, DocumentCollection, VersionedTable
@@ -67,8 +70,9 @@ def ingest_daily_feeds(
     """Read the listed days' feed files, parse the books, sort by key and write staging Parquet.
 
     A listed day without a file fails before anything is written; an existing
-    staging path fails the write and is left intact.  The count and preview
-    are read from the written table, so the files are scanned once.
+    staging path fails the write and is left intact.  The count, the preview and
+    the returned rows, in key order, are read from the written table, so the
+    files are scanned once.
     """
     records = typed_feed_days(spark, feed_root, days)
     write_new_parquet(key_sorted(records), staging_path)
@@ -76,7 +80,7 @@ def ingest_daily_feeds(
     rows = table.count()
     preview = table.orderBy(F.col(KEY).asc_nulls_first()).limit(preview_rows)
     log.info("ingested %d rows from %d days into %s", rows, len(days), staging_path)
-    return IngestResult(table, rows, preview)
+    return IngestResult(key_sorted(table), rows, preview)
 
 
 @dataclass
@@ -89,8 +93,8 @@ def suffix_keys(spark: SparkSession, staging_path: str, final_path: str, report_
     """Give every staged row its own key (key + ordinal) and write the final table.
 
     The final table is written in key ranges, sorted within files; the path
-    being read is never overwritten.  The duplicate report (most frequent
-    output keys) is read from the written table.
+    being read is never overwritten.  The most frequent output keys are reported
+    from the written table, in ``<final_path>-frequent-keys``.
     """
     staged = read_table(spark, staging_path, with_identity=True)
     final = unique_keys(staged).sortWithinPartitions(F.col(KEY).asc_nulls_first())
@@ -98,13 +102,18 @@ def suffix_keys(spark: SparkSession, staging_path: str, final_path: str, report_
     table = read_table(spark, final_path)
     counts = table.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
     duplicates = counts.orderBy(F.desc("rows"), F.asc_nulls_first(KEY)).limit(report_rows)
-    return SuffixResult(table, duplicates)
+    overwrite_parquet(duplicates, f"{final_path.rstrip('/')}-frequent-keys")
+    return SuffixResult(table, read_table(spark, f"{final_path.rstrip('/')}-frequent-keys"))
 
 
 def inspect_table(spark: SparkSession, path: str, preview_rows: int = 20) -> tuple[DataFrame, DataFrame]:
-    """(one row: rows, columns, conforms; any ``preview_rows`` rows) of a stored table."""
+    """(one row: rows, columns, conforms; any ``preview_rows`` rows) of a stored table.
+
+    Prints the stored schema and the preview.
+    """
     table = read_table(spark, path)
-    log.info("schema of %s:\n%s", path, table.schema.treeString())
+    table.printSchema()
+    table.show(preview_rows, truncate=12)
     rows = table.count()
     report = spark.createDataFrame(
         [(rows, len(table.columns), conforms_exactly(table.schema, RECORD_SCHEMA))],
@@ -134,7 +143,7 @@ def kv_export(
     table = CellTable(spark, kv_root)
     table.check(cells)
     write_new_parquet(null_keys, quarantine_path)
-    table.replace(cells, checked=True)
+    table.replace(cells, checked=True, in_ranges=True)
     return ExportResult(table.read(), read_table(spark, quarantine_path))
 
 
@@ -169,6 +178,15 @@ def _mark_done(spark: SparkSession, marker: str, note: str) -> None:
     spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("errorifexists").json(marker)
 
 
+def _same_days(spark: SparkSession, path: str, days: Sequence[str]) -> None:
+    """Record the days of a run; refuse a rerun with others, whose finished steps would miss them."""
+    if not _step_done(spark, path):
+        spark.createDataFrame([(",".join(sorted(days)),)], "days string").coalesce(1).write.mode("overwrite").json(path)
+    before = spark.read.schema("days string").json(path).first()["days"]
+    if before != ",".join(sorted(days)):
+        raise LoadStopped(f"{path} belongs to a load of {before}; use another work folder for other days")
+
+
 @dataclass
 class FullLoadResult:
     cells: DataFrame
@@ -190,10 +208,12 @@ def full_load(
     Every step writes a versioned result under ``work_root`` and records its
     completion; a rerun skips finished steps and redoes an unfinished one from
     its inputs, so a run stopped at any point and started again ends with the
-    same contents, and rerunning a finished load writes nothing.  The first
+    same contents, and rerunning a finished load writes nothing.  A rerun with
+    other days is refused, as its finished steps would miss them.  The first
     failure stops the run before any later target is touched.
     """
     root = work_root.rstrip("/")
+    _same_days(spark, f"{root}/days", days)
     staging = VersionedTable(spark, f"{root}/staging")
     final = VersionedTable(spark, f"{root}/final")
     quarantine = VersionedTable(spark, f"{root}/quarantine")
@@ -218,7 +238,7 @@ def full_load(
         raise LoadStopped(f"repeated keys in the final table, such as {[r[KEY] for r in repeated]}")
 
     if not _step_done(spark, f"{root}/done-cells"):
-        cells_table.replace(kv_cells(keyed))
+        cells_table.replace(kv_cells(keyed), in_ranges=True)
         _mark_done(spark, f"{root}/done-cells", cells_table.current_path())
     if not _step_done(spark, f"{root}/done-documents"):
         documents.replace(records)
@@ -226,37 +246,18 @@ def full_load(
     return FullLoadResult(cells_table.read(), documents.read(), records, quarantine.read())
 
 
-class DayTable:
-    """A final table kept as parts: a base part and one part per loaded day.
+class DayTable(NumberedTable):
+    """A final table that grows by one part per loaded day.
 
-    A part is written once per attempt under ``<root>/<part>/<attempt>``; it
-    exists when an attempt has committed.  A day counts as loaded once its
-    cells are in the key-value table too, recorded under ``<root>/_loaded``.
+    A day counts as loaded once its cells are in the key-value table too, recorded
+    under ``<root>/loaded``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def part(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
-
-    def parts(self) -> list[str]:
-        from ticklake.sinks.paths import child_dirs
-
-        return [n for n in child_dirs(self.spark, self.root) if not n.startswith("_")]
-
-    def read(self) -> DataFrame:
-        paths = [p for p in (self.part(n).current_path() for n in self.parts()) if p]
-        if not paths:
-            return self.spark.createDataFrame([], RECORD_SCHEMA)
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
-
     def loaded(self, day: str) -> bool:
-        return _step_done(self.spark, f"{self.root}/_loaded/{day}")
+        return _step_done(self.spark, f"{self.root}/loaded/{day}")
 
-    def mark_loaded(self, day: str, note: str) -> None:
-        _mark_done(self.spark, f"{self.root}/_loaded/{day}", note)
+    def mark_loaded(self, day: str) -> None:
+        _mark_done(self.spark, f"{self.root}/loaded/{day}", day)
 
 
 class DayAlreadyLoaded(ValueError):
@@ -269,21 +270,16 @@ def incremental_day_load(
     """Append one day's feed rows to the final table without renumbering loaded keys.
 
     A key with m loaded rows gives the day's rows ordinals m+1 onward.  The
-    day's part is appended, its cells are upserted into the key-value table,
-    and then the day is recorded as loaded; a day already loaded is refused.
-    A rerun after a stop reuses a committed part and repeats the (idempotent)
-    upsert.  Returns the day's rows.
+    day's rows are appended, its cells are put into the key-value table, and then
+    the day is recorded as loaded; a day already loaded is refused.  Nothing loaded
+    before is rewritten.  A rerun after a stop goes on with the first unfinished
+    step.  Returns the day's rows.
     """
     if final.loaded(day):
         raise DayAlreadyLoaded(f"day {day} is already loaded")
-    part = final.part(f"day={day}")
-    if part.current_path() is None:
-        new_rows = with_row_identity(typed_feed_days(spark, feed_root, [day]))
-        suffixed = continue_key_ordinals(new_rows, final.read().select(KEY))
-        part.commit(suffixed.select(*RECORD_SCHEMA.fieldNames()), sort_by=[KEY])
-    rows = part.read()
-    CellTable(spark, kv_root).upsert(kv_cells(rows.where(F.col(KEY).isNotNull())))
-    final.mark_loaded(day, part.current_path())
+    rows = final.add(typed_feed_days(spark, feed_root, [day]), f"day={day}")
+    CellTable(spark, kv_root).append(kv_cells(rows), f"day={day}")
+    final.mark_loaded(day)
     return rows
 
 
@@ -298,4 +294,26 @@ def backfill_days(
     for day in sorted(days):
         if not final.loaded(day):
             incremental_day_load(spark, feed_root, day, final, kv_root)
-    return final.read()
+    return final.rows()
+
+
+def connector_load(
+    spark: SparkSession,
+    final_path: str,
+    cells_to: tuple[str, dict[str, str]],
+    documents_to: tuple[str, dict[str, str]],
+    quarantine_path: str,
+) -> None:
+    """Load the final records into a key-value and a document store by Spark's own connectors.
+
+    ``cells_to`` and ``documents_to`` are a storage format and its options.  Null-key
+    records become documents only and are also written to ``quarantine_path``.  A
+    repeated key fails the job before either store is touched.
+    """
+    records = conform(read_table(spark, final_path), RECORD_SCHEMA)
+    null_keys, keyed = split_null_keys(records)
+    cells = kv_cells(keyed)
+    require_unique_cells(cells)
+    write_new_parquet(null_keys, quarantine_path)
+    write_cells(cells, *cells_to)
+    write_documents(records, *documents_to)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.operators import approx, book, cells, counts, quality, records
+from ticklake.functions.payload import payload_text, record_json
+from ticklake.operators import approx, book, cells, counts, market, quality, records
 from ticklake.schema import DAY, KEY, RECORD_COLUMNS, RECORD_SCHEMA, conform
 from ticklake.sinks.parquet import overwrite_parquet, write_new_parquet
 from ticklake.sinks.paths import scratch_root
@@ -292,7 +293,10 @@ def document_write(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def document_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Collection of days 1-2 (keys suffixed), merged with a batch of days 2-3 by key."""
+    """Collection of days 1-2 (keys suffixed), merged with a batch of days 2-3 by key.
+
+    The batch's null-key documents are set aside in ``<root>-null-keys``.
+    """
     from ticklake.operators.ordinals import unique_keys
 
     target = root or run_folder(spark, "documents")
@@ -306,7 +310,7 @@ def document_upsert(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     collection = DocumentCollection(spark, target)
     collection.replace(batch([d1, d2]))
-    collection.upsert(batch([d2, d3]))
+    collection.upsert(batch([d2, d3]), f"{target}-null-keys")
     return collection.read()
 
 
@@ -444,11 +448,10 @@ SORT_BY_KEY_SQL = STAGED_RECORDS_SQL
 
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listed days' records, stored in key order and read back in key order."""
+    """The listed days' records in key order."""
     from ticklake.plans.load import key_sorted
 
-    path = write_staging(spark, tables_dir, run_folder(spark, "sorted"))
-    return key_sorted(spark.read.parquet(path))
+    return key_sorted(staged_records(spark, tables_dir))
 
 
 PREVIEW_SQL = STAGED_RECORDS_SQL + " ORDER BY CodeStruiDateTime NULLS FIRST LIMIT 10"
@@ -515,7 +518,7 @@ def kv_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "kv-replace")
     kv = kv_table_from_store(spark, tables_dir, f"{folder}/kv")
     batch = cells.kv_cells(spark.read.parquet(write_final(spark, tables_dir, folder)))
-    kv.replace(batch)
+    kv.replace(batch, in_ranges=True)
     return kv.read()
 
 
@@ -660,12 +663,12 @@ STREAM_DROP_REPEATS_SQL = DISTINCT_SNAPSHOTS_SQL
 
 def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot stream without resent rows."""
+    from ticklake.sinks.stores import PartTable
     from ticklake.streaming.counts import drop_repeats_stream
-    from ticklake.streaming.sinks import BatchParts
 
     folder = run_folder(spark, "stream-dedup")
     stream = _snapshot_stream(spark, tables_dir)
-    parts = BatchParts(spark, f"{folder}/rows", stream.schema)
+    parts = PartTable(spark, f"{folder}/rows", stream.schema)
     drop_repeats_stream(stream, parts, f"{folder}/checkpoint").awaitTermination()
     return parts.read()
 
@@ -789,3 +792,98 @@ SELECT row_key, {columns} FROM latest GROUP BY row_key
 """.format(
     columns=", ".join(f"max(t) FILTER (WHERE qualifier = '{q}') AS {q}" for q in ["uiDateTime"] + RECORD_COLUMNS[1:])
 )
+
+
+# --- market statistics --------------------------------------------------------
+
+BOOK_DEPTH_BY_DAY_SQL = """
+WITH p AS (SELECT CASE WHEN length(CodeStruiDateTime) >= 20 THEN substr(CodeStruiDateTime, 1, 6) END AS instrument, trade_day,
+                  coalesce({bid}, []) AS b, coalesce({offer}, []) AS o FROM quote_snapshots),
+e AS (SELECT instrument, trade_day, b, o, unnest(range(1, greatest(len(b), len(o), 1) + 1)) AS n FROM p),
+s AS (SELECT instrument, trade_day, n, count(*) AS rows, sum(coalesce(b[n], 0)) AS bid, sum(coalesce(o[n], 0)) AS offer
+      FROM e GROUP BY instrument, trade_day, n)
+SELECT instrument, trade_day, n::INTEGER AS levels, max(rows) OVER (PARTITION BY instrument, trade_day) AS snapshots,
+       (sum(bid) OVER w)::DECIMAL(38, 0) AS bid_qty, (sum(offer) OVER w)::DECIMAL(38, 0) AS offer_qty
+FROM s WINDOW w AS (PARTITION BY instrument, trade_day ORDER BY n)
+""".format(bid=parsed_sql("arrBidOrderQty"), offer=parsed_sql("arrOfferOrderQty"))
+
+
+def book_depth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity within the top N book levels per instrument and day."""
+    return market.book_depth_by_day(snapshots(spark, tables_dir))
+
+
+SPREAD_BY_STATUS_SQL = """
+WITH s AS (SELECT trade_day, strInstrumentStatus,
+                  (({offer})[1]::DECIMAL(20, 0) - ({bid})[1]::DECIMAL(20, 0))::DECIMAL(20, 0) AS spread FROM quote_snapshots),
+g AS (SELECT trade_day, strInstrumentStatus, spread, count(*) AS snapshots FROM s GROUP BY ALL)
+SELECT *, CASE WHEN spread IS NOT NULL THEN sum(snapshots) OVER (w ORDER BY spread) / sum(snapshots) OVER w END AS share_up_to
+FROM g WINDOW w AS (PARTITION BY trade_day, strInstrumentStatus, spread IS NULL)
+""".format(bid=parsed_sql("arrBidPrice"), offer=parsed_sql("arrOfferPrice"))
+
+
+def spread_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of best offer minus best bid per session status and day."""
+    return market.spread_by_status(snapshots(spark, tables_dir))
+
+
+FROZEN_CLOCK_KEYS_SQL = """
+SELECT CodeStruiDateTime, count(*) AS rows, min(trade_day) AS first_day, max(trade_day) AS last_day
+FROM quote_snapshots WHERE CodeStruiDateTime IS NOT NULL GROUP BY 1 HAVING count(*) >= 30
+"""
+
+
+def frozen_clock_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys under which the feed's clock stood still."""
+    return market.frozen_clock_keys(snapshots(spark, tables_dir))
+
+
+MINUTE_BARS_SQL = """
+WITH r AS (SELECT substr(CodeStruiDateTime, 1, 6) AS instrument, substr(CodeStruiDateTime, 7, 12) AS minute,
+                  uiLastPx AS px, uiTotalVolumeTrade AS v,
+                  row_number() OVER (PARTITION BY substr(CodeStruiDateTime, 1, 18)
+                                     ORDER BY CodeStruiDateTime, uiTotalVolumeTrade NULLS FIRST, uiLastPx) AS n
+           FROM quote_snapshots WHERE regexp_full_match(CodeStruiDateTime, '[0-9]{20}') AND uiLastPx > 0),
+b AS (SELECT instrument, minute, arg_min(px, n) AS open, max(px) AS high, min(px) AS low, arg_max(px, n) AS close,
+             max(v) AS total, count(*) AS snapshots FROM r GROUP BY instrument, minute),
+t AS (SELECT *, greatest(0, max(total) OVER (PARTITION BY instrument, minute[:8] ORDER BY minute)) AS so_far FROM b)
+SELECT instrument, minute, open, high, low, close,
+       so_far - coalesce(lag(so_far) OVER (PARTITION BY instrument, minute[:8] ORDER BY minute), 0) AS volume, snapshots FROM t
+"""
+
+
+def minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute price and volume bars per instrument."""
+    return market.minute_bars(snapshots(spark, tables_dir))
+
+
+FEED_GAPS_SQL = """
+WITH k AS (SELECT DISTINCT substr(CodeStruiDateTime, 1, 6) AS i, substr(CodeStruiDateTime, 7, 8) AS d,
+                  try_strptime(substr(CodeStruiDateTime, 7, 14), '%Y%m%d%H%M%S') AS t
+           FROM quote_snapshots WHERE regexp_full_match(CodeStruiDateTime, '[0-9]{20}')),
+g AS (SELECT i, d, lag(t) OVER (PARTITION BY i, d ORDER BY t) AS a, t AS b FROM k WHERE t IS NOT NULL),
+f AS (SELECT d, lag(t) OVER (PARTITION BY d ORDER BY t) AS a, t AS b FROM (SELECT DISTINCT d, t FROM k WHERE t IS NOT NULL))
+SELECT g.i AS instrument, g.d AS day, strftime(g.a, '%H%M%S') AS gap_start, strftime(g.b, '%H%M%S') AS gap_end,
+       date_diff('second', g.a, g.b)::INTEGER AS seconds, max(date_diff('second', f.a, f.b))::INTEGER AS feed_seconds
+FROM g JOIN f ON f.d = g.d AND f.a >= g.a AND f.b <= g.b WHERE date_diff('second', g.a, g.b) > 300 GROUP BY ALL
+"""
+
+
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the feed lost an instrument for over five minutes."""
+    return market.feed_gaps(snapshots(spark, tables_dir))
+
+
+def connector_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stores after loading the final records by format and options, here those of files."""
+    from ticklake.plans.load import connector_load as load
+
+    folder = run_folder(spark, "connectors")
+    cells_to = ("parquet", {"path": f"{folder}/cells", "compression": "gzip"})
+    documents_to = ("json", {"path": f"{folder}/documents"})
+    load(spark, write_final(spark, tables_dir, folder), cells_to, documents_to, f"{folder}/null-keys")
+    stored = spark.read.format(cells_to[0]).options(**cells_to[1]).load()
+    documents = spark.read.format(documents_to[0]).options(**documents_to[1]).schema(RECORD_SCHEMA).load()
+    return stored.select(F.lit("cells").alias("store"), "row_key", payload_text("value").alias("value")).union(
+        documents.select(F.lit("documents"), KEY, record_json())
+    )

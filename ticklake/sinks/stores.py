@@ -8,13 +8,12 @@ reads, a failed or stopped write leaves the current content as it was, and a
 rerun simply writes the next version.
 
 A live key-value or document store is reached through its Spark connector
-instead: pass ``format`` and ``options`` and the write goes through
-``DataFrameWriter``.
+instead, see :mod:`ticklake.sinks.connectors`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from ticklake.operators.cells import CELL_COLUMNS, CELL_ID, FAMILY, require_unique_cells
 from ticklake.schema import KEY, RECORD_SCHEMA
+from ticklake.sinks.parquet import write_new_parquet
 from ticklake.sinks.paths import child_dirs, exists
 
 _PREFIX = "version-"
@@ -77,22 +77,66 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.format(self.fmt).load(path)
 
-    def commit(self, df: DataFrame, sort_by: Sequence[str] = ()) -> str:
+    def commit(self, df: DataFrame, sort_by: Sequence[str] = (), in_ranges: bool = False) -> str:
         """Write ``df`` as the next version and return its path.
 
         With ``sort_by`` the version is range-partitioned and sorted by those
-        columns, so lookups by them prune files.
+        columns, so lookups by them prune files.  ``in_ranges`` says that the
+        partitions of ``df`` hold ranges of them already, so rows stay where they are.
         """
         versions = self._versions()
         path = self._path((versions[-1] if versions else 0) + 1)
         if sort_by:
-            df = df.orderBy(*sort_by)
+            df = df.sortWithinPartitions(*sort_by) if in_ranges else df.orderBy(*sort_by)
         df.write.mode("errorifexists").format(self.fmt).save(path)
         return path
 
 
+class PartTable:
+    """A table that grows by named parts, numbered in the order in which they first came.
+
+    A part is written once: adding it again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def parts(self) -> list[str]:
+        return [n for n in child_dirs(self.spark, self.root) if n[:8].isdigit()]
+
+    def part(self, name: str) -> str:
+        """The folder name of part ``name``: the one it has, else the next free one."""
+        known = self.parts()
+        return next((n for n in known if n[9:] == name), f"{len(known):08d}-{name}")
+
+    def add(self, part: str, rows: Callable[[], DataFrame]) -> None:
+        """Write a part, unless it is complete already."""
+        table = VersionedTable(self.spark, f"{self.root}/{part}")
+        if not table.exists():
+            table.commit(rows().select(*self.schema.fieldNames()))
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """All rows, or those of the parts before ``before``."""
+        return self._read([n for n in self.parts() if before is None or n < before])
+
+    def read_part(self, part: str) -> DataFrame:
+        return self._read([part])
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        paths = [p for p in (VersionedTable(self.spark, f"{self.root}/{n}").current_path() for n in names) if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
 class CellTable(VersionedTable):
-    """A key-value table of cells ``(row_key, family, qualifier, value)``."""
+    """A key-value table of cells ``(row_key, family, qualifier, value)``.
+
+    Its content is the current version and the batches appended to it since, the
+    latest write of a cell winning.
+    """
 
     def __init__(self, spark: SparkSession, root: str, families: Sequence[str] = (FAMILY,)):
         super().__init__(spark, root, "parquet", CELL_SCHEMA)
@@ -110,14 +154,33 @@ class CellTable(VersionedTable):
         require_unique_cells(batch)
         return batch
 
-    def replace(self, cells: DataFrame, checked: bool = False) -> str:
+    def _appended(self) -> PartTable:
+        schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("_batch", T.LongType())])
+        return PartTable(self.spark, f"{self.current_path() or self._path(0)}-appended", schema)
+
+    def read(self) -> DataFrame:
+        """The current cells."""
+        cells, appended = super().read(), self._appended()
+        if not appended.parts():
+            return cells
+        writes = cells.select(*CELL_COLUMNS, F.lit(-1).cast("long").alias("_batch")).unionByName(appended.read())
+        latest = writes.groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value")).alias("_last"))
+        return latest.select(*CELL_ID, "_last.value")
+
+    def append(self, cells: DataFrame, name: str) -> None:
+        """Put ``cells`` as batch ``name`` without rewriting the others; a batch put before is left alone."""
+        appended = self._appended()
+        part = appended.part(name)
+        appended.add(part, lambda: self._checked(cells).withColumn("_batch", F.lit(int(part[:8])).cast("long")))
+
+    def replace(self, cells: DataFrame, checked: bool = False, in_ranges: bool = False) -> str:
         """Make the table hold exactly ``cells`` (a drop and recreate with the same families).
 
         The batch is checked first (unless ``checked`` says the caller did);
         the previous content stays current until the new version commits.
         """
         batch = cells.select(*CELL_COLUMNS) if checked else self._checked(cells)
-        return self.commit(batch, sort_by=CELL_ID)
+        return self.commit(batch, sort_by=CELL_ID, in_ranges=in_ranges)
 
     def upsert(self, cells: DataFrame, current: DataFrame | None = None) -> str:
         """Put ``cells``: addressed cells are replaced, all others kept.
@@ -142,20 +205,21 @@ class DocumentCollection(VersionedTable):
         """Make the collection hold exactly one document per row of ``records``."""
         return self.commit(records.select(*self.schema.fieldNames()))
 
-    def upsert(self, records: DataFrame, key: str = KEY) -> tuple[str, DataFrame]:
+    def upsert(self, records: DataFrame, quarantine_path: str, key: str = KEY) -> str:
         """Merge ``records`` by ``key``: same-key documents replaced, the rest kept.
 
-        Returns the new version's path and the batch's null-key records, which
-        are not merged.  A key held twice in the batch is refused.
+        The batch's null-key records are not merged but written to the new table
+        ``quarantine_path`` first.  A key held twice in the batch is refused.
+        Returns the new version's path.
         """
-        null_keys = records.where(F.col(key).isNull())
         batch = records.where(F.col(key).isNotNull()).select(*self.schema.fieldNames())
         repeated = batch.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
         if repeated:
             raise ValueError(f"batch holds a key more than once: {[r[key] for r in repeated]}")
+        write_new_parquet(records.where(F.col(key).isNull()), quarantine_path)
         current = self.read()
         # Null-key documents never match a key; they bypass the join so that
         # many of them do not gather in one shuffle partition.
         kept = current.where(F.col(key).isNotNull()).join(batch.select(key), key, "left_anti")
         kept = kept.unionByName(current.where(F.col(key).isNull()))
-        return self.commit(kept.unionByName(batch)), null_keys
+        return self.commit(kept.unionByName(batch))

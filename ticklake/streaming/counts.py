@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.quality import late_rows
 from ticklake.schema import DAY, KEY
-from ticklake.streaming.sinks import BatchParts, LatestTotals, stream_id
+from ticklake.sinks.stores import PartTable
+from ticklake.streaming.sinks import LatestTotals, batch_name
 
 
 #: The file source forgets files older than its newest by more than this; feed files may arrive at any age.
@@ -63,7 +64,7 @@ def late_row_stream(stream: DataFrame, output: str, checkpoint: str) -> Streamin
     )
 
 
-def drop_repeats_stream(stream: DataFrame, parts: BatchParts, checkpoint: str) -> StreamingQuery:
+def drop_repeats_stream(stream: DataFrame, parts: PartTable, checkpoint: str) -> StreamingQuery:
     """Add rows to ``parts``, leaving out whole-row repeats (nulls equal) of anything added before.
 
     A resent line comes in the file of the same delivering day, so a batch is
@@ -72,7 +73,7 @@ def drop_repeats_stream(stream: DataFrame, parts: BatchParts, checkpoint: str) -
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = parts.part(stream_id(batch.sparkSession, checkpoint), batch_id)
+        part = parts.part(batch_name(batch.sparkSession, checkpoint, batch_id))
 
         def new_rows() -> DataFrame:
             days = [r[0] for r in batch.select(DAY).distinct().collect()]

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.keys import suffix_key
-from ticklake.operators.cells import CELL_ID, kv_cells
-from ticklake.operators.ordinals import ORDINAL, add_key_ordinals
+from ticklake.operators.cells import kv_cells
 from ticklake.operators.records import parse_arrays
 from ticklake.schema import DAY, KEY, RAW_SCHEMA, RECORD_SCHEMA, conform
-from ticklake.sinks.stores import CELL_SCHEMA, CellTable
+from ticklake.plans.numbered import NumberedTable
+from ticklake.sinks.stores import CellTable, PartTable
 from ticklake.sources.feeds import CSV_READ_OPTIONS
 from ticklake.streaming.counts import NEVER
-from ticklake.streaming.sinks import BatchParts, stream_id
+from ticklake.streaming.sinks import batch_name
 
 FEED_GLOB = "*/data.csv"
 
@@ -55,39 +54,15 @@ def ingest_feed_stream(
     )
 
 
-COUNTS_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("rows", T.LongType())])
-
-
-class StreamKeyNumbering:
-    """Suffix keys batch by batch, continuing each key's numbering across batches.
-
-    A batch leaves two parts: its rows per key, and its suffixed rows.  Its numbering
-    starts after the sum of the counts of the parts before it.  Both parts are written
-    once and depend only on the batch and on earlier parts, so a batch that was stopped
-    after any step and replayed gives the same keys.
-    """
+class StreamKeyNumbering(NumberedTable):
+    """Suffix keys batch by batch, continuing each key's numbering across batches and restarts."""
 
     def __init__(self, spark: SparkSession, root: str, checkpoint: str):
+        super().__init__(spark, root)
         self.checkpoint = checkpoint
-        self.counts = BatchParts(spark, f"{root.rstrip('/')}/counts", COUNTS_SCHEMA)
-        self.numbered = BatchParts(spark, f"{root.rstrip('/')}/rows", RECORD_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        part = self.counts.part(stream_id(batch.sparkSession, self.checkpoint), batch_id)
-        self.counts.add(part, lambda: self._count(batch))
-        self.numbered.add(part, lambda: self._number(batch, part))
-
-    def _count(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
-
-    def _number(self, batch: DataFrame, part: str) -> DataFrame:
-        keys = self._count(batch).select(KEY)
-        start = self.counts.read(before=part).join(keys, KEY, "left_semi").groupBy(KEY).agg(F.sum("rows").alias("start"))
-        numbered = add_key_ordinals(batch, nulls_group=False, start=start)
-        return numbered.withColumn(KEY, suffix_key(F.col(KEY), F.col(ORDINAL))).drop(ORDINAL)
-
-    def rows(self) -> DataFrame:
-        return self.numbered.read()
+        self.add(batch, batch_name(batch.sparkSession, self.checkpoint, batch_id))
 
 
 def number_keys_stream(stream: DataFrame, numbering: StreamKeyNumbering) -> StreamingQuery:
@@ -104,32 +79,18 @@ def number_keys_stream(stream: DataFrame, numbering: StreamKeyNumbering) -> Stre
 class StreamCellUpsert:
     """Put each batch's cells into a cell table; null-key records go to a quarantine.
 
-    A batch appends its cells beside the table's starting content, and reading takes
-    the latest write of each cell, so no batch rewrites the table.
+    A batch appends its cells and rewrites nothing; replaying it changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, table: CellTable, root: str, checkpoint: str):
+    def __init__(self, table: CellTable, quarantine_root: str, checkpoint: str):
         self.table = table
         self.checkpoint = checkpoint
-        self.put = BatchParts(spark, f"{root.rstrip('/')}/cells", T.StructType([*CELL_SCHEMA.fields, T.StructField("_batch", T.LongType())]))
-        self.quarantine = BatchParts(spark, f"{root.rstrip('/')}/null-keys", RECORD_SCHEMA)
+        self.quarantine = PartTable(table.spark, quarantine_root, RECORD_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        part = self.put.part(stream_id(batch.sparkSession, self.checkpoint), batch_id)
-
-        def cells() -> DataFrame:
-            put = kv_cells(batch)
-            self.table.check(put)
-            return put.withColumn("_batch", F.lit(int(part[:8])).cast("long"))
-
-        self.put.add(part, cells)
-        self.quarantine.add(part, lambda: batch.where(F.col(KEY).isNull()))
-
-    def read(self) -> DataFrame:
-        """The table's current cells."""
-        start = self.table.read().withColumn("_batch", F.lit(-1).cast("long"))
-        latest = start.unionByName(self.put.read()).groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value")).alias("_last"))
-        return latest.select(*CELL_ID, "_last.value")
+        name = batch_name(batch.sparkSession, self.checkpoint, batch_id)
+        self.quarantine.add(self.quarantine.part(name), lambda: batch.where(F.col(KEY).isNull()))
+        self.table.append(kv_cells(batch), name)
 
 
 def upsert_cells_stream(stream: DataFrame, upsert: StreamCellUpsert) -> StreamingQuery:

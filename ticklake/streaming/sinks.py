@@ -16,47 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.sinks.paths import child_dirs
-from ticklake.sinks.stores import VersionedTable
+from ticklake.sinks.stores import PartTable
 
 
-def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id of the stream whose progress lies in ``checkpoint``."""
-    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata", wholetext=True).first()[0])["id"]
-
-
-class BatchParts:
-    """A table that grows by one part for each micro-batch of any number of streams.
-
-    Parts are numbered in the order in which their batches first arrived.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _names(self) -> list[str]:
-        return [n for n in child_dirs(self.spark, self.root) if n[:8].isdigit()]
-
-    def part(self, stream: str, batch_id: int) -> str:
-        """The name of a batch's part: the one it has, else the next free one."""
-        names, own = self._names(), f"-{stream}-{batch_id}"
-        return next((n for n in names if n.endswith(own)), f"{len(names):08d}{own}")
-
-    def add(self, part: str, rows: Callable[[], DataFrame]) -> None:
-        """Write a part, unless it is complete already."""
-        table = VersionedTable(self.spark, f"{self.root}/{part}")
-        if not table.exists():
-            table.commit(rows().select(*self.schema.fieldNames()))
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """All rows, or those of the parts before ``before``."""
-        names = [n for n in self._names() if before is None or n < before]
-        paths = [p for p in (VersionedTable(self.spark, f"{self.root}/{n}").current_path() for n in names) if p]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for one batch of the stream whose progress lies in ``checkpoint``."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata", wholetext=True).first()[0]
+    return f"{json.loads(metadata)['id']}-{batch_id}"
 
 
 class LatestTotals:
@@ -65,13 +31,13 @@ class LatestTotals:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.fieldNames()
-        self.parts = BatchParts(spark, root, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
+        self.parts = PartTable(spark, root, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
 
     def sink(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function for an aggregate in update mode, whose rows carry new totals."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            part = self.parts.part(stream_id(batch.sparkSession, checkpoint), batch_id)
+            part = self.parts.part(batch_name(batch.sparkSession, checkpoint, batch_id))
             self.parts.add(part, lambda: batch.withColumn("_batch", F.lit(int(part[:8])).cast("long")))
 
         return write
