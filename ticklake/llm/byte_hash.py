@@ -42,8 +42,11 @@ class RangeHashes:
         return mixed((self.sums[width:] - self.sums[:n]) * self._inverses[:n])
 
 
-def slices(texts: Sequence[bytes], most: int = 1 << 21) -> Iterator[tuple[int, Sequence[bytes]]]:
-    """Runs of ``texts`` of about ``most`` bytes in all, each with its first index; a longer text comes alone."""
+def slices(texts: Sequence[bytes], most: int = 1 << 18) -> Iterator[tuple[int, Sequence[bytes]]]:
+    """Runs of ``texts`` of about ``most`` bytes in all, each with its first index; a longer text comes alone.
+
+    Small runs keep the arrays of hashes, eight times their size, in the processor's cache.
+    """
     first = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text) > most:

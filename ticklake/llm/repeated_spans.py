@@ -28,7 +28,6 @@ from ticklake.llm.suffix_merge import front_coded, merged
 
 #: Different runs around one anchor text beyond which their windows are counted instead of merged.
 MERGED_RUNS = 20_000
-_BYTES_AT_ONCE = 1 << 18
 #: Suffixes that one merge task gets on average.
 _TASK_RUNS = 10_000
 
@@ -62,7 +61,7 @@ class Runs:
 
 def _slices(frame: pd.DataFrame, length: int) -> Iterator[tuple[pd.DataFrame, Runs]]:
     """The rows of ``frame`` in small slices, with the runs of their texts."""
-    for first, part in slices([t.encode("utf-8", "replace") for t in frame["text"]], _BYTES_AT_ONCE):
+    for first, part in slices([t.encode("utf-8", "replace") for t in frame["text"]]):
         yield frame.iloc[first : first + len(part)], Runs(part, length)
 
 

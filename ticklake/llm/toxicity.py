@@ -81,7 +81,7 @@ def _gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic = frame["toxic"].to_numpy(bool)
         for text, gram in present(frame["text"].tolist()):
             for total, found in zip(counts, (gram, gram[toxic[text]])):
-                total += np.bincount(found, minlength=len(total)).astype(np.int32)
+                np.add.at(total, found, 1)
     at = np.flatnonzero(counts[0])
     yield pd.DataFrame({"gram": at, "texts": counts[0][at], "toxic": counts[1][at]})
 
