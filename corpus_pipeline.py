@@ -37,7 +37,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """
     groups = settled(near_duplicate_groups(docs, shingle_words=4, limit=4).select(F.col("id").alias("doc_id"), "group"))
     later = groups.where("doc_id <> group").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = settled(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.join(later, "doc_id", "left_anti").select(docs.columns)
     once = docs.join(later.union(repeated), "doc_id", "left_anti")
     one_each = docs.join(repeated.join(later, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.union(one_each).select(docs.columns)

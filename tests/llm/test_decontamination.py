@@ -39,7 +39,7 @@ def test_equals_brute_force(spark):
             cut = rng.randrange(4)
             parts.append(rng.choice([", ", " -- ", "\n"]).join(taken.upper().split()[cut:]))
         texts.append(" ".join(parts))
-    docs = [(i, t, 0) for i, t in enumerate(texts)] + [(5, texts[5], 1), (None, texts[6], 2)]
+    docs = [(i, t, 0) for i, t in enumerate(texts)] + [(5, texts[5], 1), (None, texts[6], 2), (2**62 + 1, texts[7], 3)]
     got = benchmark_overlap(
         spark.createDataFrame(docs, "doc_id long, text string, n_words int"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()

@@ -94,7 +94,6 @@ def benchmark_overlap(
     items without an id count for ``n_hit`` only.  Repeated rows each keep their
     row; other columns are ignored; an empty table on either side is fine.
     """
-    schema = f"id {dict(docs.dtypes)[id_col]}, row long, n_words long, found {_FOUND}"
     item_rows = items.select(F.col(item_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     known = settled(
         item_rows.mapInPandas(partial(_scan, window=window, windows=None, bits=None), f"id string, n_words long, found {_FOUND}")
@@ -103,8 +102,8 @@ def benchmark_overlap(
     windows = sorted(r["window"] for r in known.select("window").distinct().collect())
     scan = partial(_scan, window=window, windows=windows or [window], bits=bit_set(known, F.col("print")))
     scanned = settled(
-        docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-        .mapInPandas(scan, schema)
+        docs.select(F.col(id_col).cast("string").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+        .mapInPandas(scan, f"id string, row long, n_words long, found {_FOUND}")
     )
     hits = scanned.select("row", F.explode("found").alias("doc")).select("row", "doc.*")
     items_of = known.select("window", "print", F.col("id").alias("item"), F.col("words").alias("item_words"))
@@ -126,7 +125,7 @@ def benchmark_overlap(
         )
     )
     return scanned.select("id", "row", "n_words").join(spans, "row", "left").select(
-        "id", "n_words",
+        F.col("id").cast(docs.schema[id_col].dataType), "n_words",
         F.coalesce(F.col("n_hit"), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

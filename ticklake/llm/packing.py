@@ -95,11 +95,11 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, path: str, capacity: int
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((key, row, k, at // 4, len(part) // 4, crc32(part)))
-            yield pd.DataFrame(rows, columns=["id", "row", "piece", "start", "length", "ids_crc32"]).astype({"id": frame["id"].dtype})
+            yield pd.DataFrame(rows, columns=["id", "row", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(
-        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text")
-    ).mapInPandas(cut, f"id {dict(docs.dtypes)[id_col]}, row long, piece int, start long, length long, ids_crc32 long")
+        F.col(id_col).cast("string").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text")
+    ).mapInPandas(cut, "id string, row long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -175,5 +175,5 @@ def pack(
     return (
         ranked(cut, ["length"], ["row", "piece"])
         .withColumn("slot", slot("length", "rank"))
-        .select("id", "piece", "start", "length", "ids_crc32", "slot.*")
+        .select(F.col("id").cast(docs.schema[id_col].dataType), "piece", "start", "length", "ids_crc32", "slot.*")
     )
