@@ -110,7 +110,7 @@ def loaded_key_counts(final_keys: DataFrame, new_keys: DataFrame, key: str = KEY
     candidates = final_keys.where(F.col(key).isNotNull()).select(key, cuts)
     prefix = F.expr(f"substring(`{key}`, 1, _len)")
     rest = F.expr(f"substring(`{key}`, _len + 1)")
-    valid = (rest.rlike(r"^[0-9]{5}$") & (rest != "00000")) | rest.rlike(r"^[1-9][0-9]{5,}$")
+    valid = (rest.rlike(r"^[0-9]{5}\z") & (rest != "00000")) | rest.rlike(r"^[1-9][0-9]{5,}\z")
     counted = (
         candidates.where(valid)
         .select(prefix.alias(key))

@@ -169,7 +169,7 @@ def suffix_collisions(df: DataFrame, key: str = KEY) -> DataFrame:
         "_k2", "_n2",
         F.expr("substring(_k2, 1, _l)").alias("_k1"),
         F.expr("substring(_k2, _l + 1)").alias("_x"),
-    ).where(F.col("_x").rlike(r"^[1-9][0-9]{0,12}$"))
+    ).where(F.col("_x").rlike(r"^[1-9][0-9]{0,12}\z"))
     pairs = longer.join(big, "_k1")
     # p = digits of k2's ordinal text: 5 for j < 100000, else the digits of j.
     digits = F.explode(F.sequence(F.lit(5), F.lit(18) - F.length("_x"))).alias("_p")
