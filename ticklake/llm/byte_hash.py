@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -42,16 +42,18 @@ class RangeHashes:
         return mixed((self.sums[width:] - self.sums[:n]) * self._inverses[:n])
 
 
-def slices(texts: Sequence[bytes], most: int = 1 << 18) -> Iterator[tuple[int, Sequence[bytes]]]:
+def slices(texts: Iterable[bytes], most: int = 1 << 18) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of ``texts`` of about ``most`` bytes in all, each with its first index; a longer text comes alone.
 
-    Small runs keep the arrays of hashes, eight times their size, in the processor's cache.
+    Small runs keep the arrays of hashes, eight times their size, in the processor's
+    cache, and only one run of encoded texts is held at a time.
     """
-    first = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > most:
-            yield first, texts[first:i]
-            first, size = i, 0
+    first, part, size = 0, [], 0
+    for text in texts:
+        if part and size + len(text) > most:
+            yield first, part
+            first, part, size = first + len(part), [], 0
+        part.append(text)
         size += len(text)
-    if first < len(texts):
-        yield first, texts[first:]
+    if part:
+        yield first, part

@@ -69,9 +69,9 @@ def _scan(
 ) -> Iterator[pd.DataFrame]:
     """Word counts and fingerprints of texts; without ``windows``, for the one window size that fits each text."""
     for frame in frames:
-        texts = [(t or "").encode("utf-8", "replace") for t in frame.pop("text")]
+        texts = frame.pop("text")
         counts, found = [], [[] for _ in texts]
-        for first, part in slices(texts):
+        for first, part in slices((t or "").encode("utf-8", "replace") for t in texts):
             words = [t.translate(_WORD_BYTES).split() for t in part]
             counts += map(len, words)
             for size in windows or sorted({min(window, len(w)) for w in words} - {0}):

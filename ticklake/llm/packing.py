@@ -24,7 +24,7 @@ from ticklake.llm.checkpoints import settled
 from ticklake.llm.ranks import ranked
 
 #: Distinct words whose tokens a worker remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 40
 #: Lower-case letters that need no normalising and that a vocabulary never parts.
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"

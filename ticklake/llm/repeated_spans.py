@@ -61,7 +61,7 @@ class Runs:
 
 def _slices(frame: pd.DataFrame, length: int) -> Iterator[tuple[pd.DataFrame, Runs]]:
     """The rows of ``frame`` in small slices, with the runs of their texts."""
-    for first, part in slices([t.encode("utf-8", "replace") for t in frame["text"]]):
+    for first, part in slices(t.encode("utf-8", "replace") for t in frame["text"]):
         yield frame.iloc[first : first + len(part)], Runs(part, length)
 
 

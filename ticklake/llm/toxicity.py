@@ -30,7 +30,7 @@ _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256
 
 def present(texts: list[str | None], kept: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(text, n-gram) for each n-gram that occurs in a text, once; only those that ``kept`` marks, if given."""
-    plain = [b" ".join((t or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()) for t in texts]
+    plain = (b" ".join((t or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()) for t in texts)
     for first, part in slices(plain):
         data = np.frombuffer(b" " + b" ".join(part) + b" ", np.uint8)
         starts = np.cumsum([0, *(len(t) + 1 for t in part)])
