@@ -72,3 +72,15 @@ def test_odd_texts(spark, monkeypatch):
 def test_nothing_to_learn_from(spark):
     models = li.train(spark.createDataFrame([("a", "aa")], "text string, lang string").where(F.lit(False)))
     assert spark.createDataFrame([("abc",)], "text string").select(models.identify("text").alias("r")).first()["r"]["language"] == "und"
+
+
+def test_rare_languages_are_learnt_whatever_is_drawn(spark):
+    """Forty made-up languages of one text each, and the same with more texts than are sampled."""
+    rows = [(chr(0x4E00 + 9 * i) * 5 + chr(0x4E01 + 9 * i) * 5, f"l{i:02}") for i in range(40)]
+    single = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    drawn = spark.range(40).select(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(10)) == 0).distinct().count()
+    assert drawn == 2
+    for labelled, most in ((single, 2000), (single.union(single), 2000), (single.crossJoin(spark.range(9)).drop("id"), 1)):
+        models = li.train(labelled, sample_rows=most)
+        assert models.languages == [name for _, name in rows]
+        assert all(r["lang"] == r["r"]["language"] for r in single.select("lang", models.identify("text").alias("r")).collect())

@@ -182,14 +182,18 @@ def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModels:
     Learns from about ``sample_rows`` texts of each language at most, drawn by a hash of
     the row's place.  One in ten of them is held back: 1.2 times the highest cost of
     these texts under their own model is the limit beyond which a text counts as
-    unknown.  Rows without a text, a letter or a language are left out.
+    unknown.  A language that would have nothing left to learn from holds no text back,
+    and has no such limit.  Rows without a text, a letter or a language are left out.
     """
     usable = labelled.where("text rlike '\\\\p{L}' and lang is not null").select("text", "lang", F.monotonically_increasing_id().alias("row"))
-    sizes = dict(usable.groupBy("lang").count().collect())
-    share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample_rows / n)]) if sizes else F.create_map(F.lit(""), F.lit(0.0))
     draw = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30)
-    sample = settled(usable.where(draw < share[F.col("lang")]).select("lang", "text", (F.pmod(F.xxhash64("row", F.lit(1)), F.lit(10)) == 0).alias("held")))
-    held = F.col("held")
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()
+    # the lowest draw is always in, however small the share
+    shares = [F.lit(x) for name, n, lowest in sizes for x in (name, max(sample_rows / n, lowest))]
+    share = F.create_map(*shares or [F.lit(""), F.lit(0.0)])
+    sample = settled(usable.where(draw <= share[F.col("lang")]).select("lang", "text", (F.pmod(F.xxhash64("row", F.lit(1)), F.lit(10)) == 0).alias("held")))
+    learnt = [name for name, in sample.where("not held").select("lang").distinct().collect()]
+    held = F.col("held") & F.col("lang").isin(learnt)
     counts = (
         sample.where(~held).select("lang", "text").mapInPandas(_gram_counts, "lang string, gram long, count long")
         .groupBy("lang", "gram").agg(F.sum("count").alias("count")).toPandas()
