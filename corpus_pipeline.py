@@ -7,7 +7,9 @@ before it kept.  All stages but the last return the columns of documents.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
+from string import punctuation
 from uuid import uuid4
 
 import pandas as pd
@@ -45,24 +47,48 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return once.union(one_each).select(docs.columns)
 
 
+#: A repeated passage is cut if it has more words than this, or at least so many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
+#: Bytes of the shortest passage with more words: one letter each and blanks between them.
+_SHORTEST = 2 * PASSAGE_WORDS + 1
+_INSIDE_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]{2}")
+
+
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without the long strings that occur more than once in the collection.
+    """All documents without the long passages that occur more than once in the collection.
 
-    A character of which only a part would remain goes as well.  Texts without such
-    strings stay as they are, null included.
+    Passages that follow each other without a gap count as one.  A character of which
+    only a part would remain goes as well.  Texts without such passages stay as they
+    are, null included.
     """
-    cut = remove_repeated_spans(docs, length=400)
-    kept = F.when(F.size("spans") == 0, F.col("text")).otherwise(_whole_characters("kept"))
-    changed = cut.withColumn("text", kept).withColumn("n_chars", F.when(F.size("spans") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(docs.columns)
+    found = remove_repeated_spans(docs, length=_SHORTEST).withColumn("kept", _without_passages("text", "spans"))
+    changed = F.col("kept").isNotNull()
+    cut = found.withColumn("n_chars", F.when(changed, F.length("kept")).otherwise(F.col("n_chars"))).withColumn("text", F.coalesce("kept", "text"))
+    return cut.select(docs.columns)
+
+
+def _whole_words(data: bytes, start: int, end: int) -> int:
+    """Words between two places, without those that go on beyond them."""
+    words = sum(bool(word.strip(punctuation.encode())) for word in data[start:end].split())
+    return words - sum(bool(_INSIDE_WORD.fullmatch(data[max(0, at - 1) : at + 1])) for at in (start, end))
+
+
+def _without_passages(text: str, spans: str) -> Column:
+    """The text without those of ``spans`` that are long enough to be cut; null if none is."""
 
+    def rest(value: str | None, found: list) -> str | None:
+        if not len(found):
+            return None
+        data = value.encode("utf-8", "replace")
+        long = [(a, b) for a, b in found if b - a >= PASSAGE_BYTES or _whole_words(data, a, b) > PASSAGE_WORDS]
+        edges = [0, *(edge for span in long for edge in span), len(data)]
+        return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "ignore") if long else None
 
-def _whole_characters(column: str) -> Column:
     @F.pandas_udf("string")
-    def decoded(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: b.decode("utf-8", "ignore"))
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([rest(t, s) for t, s in zip(texts, found)], dtype=object)
 
-    return decoded(column)
+    return cut(text, spans)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -52,6 +52,24 @@ def test_each_stage_does_its_work_and_keeps_clean_documents(spark, stored, scrat
     assert set(ids[4]) == set(ids[3])
 
 
+def test_repeated_passages_of_over_fifty_words_are_cut(spark):
+    """Made-up passages, each in two documents, beside documents that share nothing long."""
+    rng = random.Random(5)
+    passages = {n: prose(rng, n) for n in (30, 50, *range(51, 66))} | {99: " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=51))}
+    clean = {i: prose(rng, 120) for i in range(40)}
+    shared = {100 * n + i: (f"{prose(rng, 40)}{'xy'[i]}a", p, f"b{'xy'[i]}{prose(rng, 40)}") for n, p in passages.items() for i in (0, 1)}
+    texts = clean | {i: " ".join(parts) for i, parts in shared.items()}
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts.items()], DOCS)
+    got = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert len(got) == len(texts) and all(r["n_chars"] == len(r["text"]) for r in got.values())
+    for i, text in texts.items():
+        if i < 5100:
+            assert got[i]["text"] == text
+        else:
+            before, passage, after = shared[i]
+            assert got[i]["text"] == before[:-1] + after[1:], i
+
+
 def test_run_returns_the_last_stage(spark, stored):
     packed = corpus_pipeline.run(spark, stored[0])
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
