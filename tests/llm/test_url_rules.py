@@ -42,3 +42,13 @@ def test_combinations_are_learnt_and_matched(spark):
     got = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labelled(spark), {}, support=0.05, confidence=0.9)
     assert sorted((r["id"] or 0, r["verdict"]) for r in got.collect()) == [(0, ALLOW), (1, BLOCK), (1, BLOCK), (2, ALLOW), (3, ALLOW)]
     assert judge_urls(spark.createDataFrame(pages, "page_id long, url string").where(F.lit(False)), labelled(spark), RULES).count() == 0
+
+
+def test_a_small_host_is_learnt_in_a_large_table(spark):
+    good = spark.range(3000).selectExpr("concat('https://h', id % 300, '.net/p/', id) url", "false unwanted")
+    few = [(f"https://{host}.net/p/x{i}", True) for host, n in (("spam", 5), ("rare", 4)) for i in range(n)]
+    labelled = good.union(spark.createDataFrame(few, "url string, unwanted boolean"))
+    assert [r["tokens"] for r in learnt_rules(labelled).collect() if len(r["tokens"]) == 1] == [["host spam"]]
+    pages = spark.createDataFrame([(1, "https://spam.net/p/9"), (2, "https://rare.net/p/9"), (3, "https://h7.net/p/9")], "page_id long, url string")
+    assert {r["id"]: r["verdict"] for r in judge_urls(pages, labelled, {}).collect()} == {1: BLOCK, 2: ALLOW, 3: ALLOW}
+    assert learnt_rules(spark.createDataFrame(few[-4:], "url string, unwanted boolean")).count() == 0

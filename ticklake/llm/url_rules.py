@@ -50,16 +50,21 @@ def written_rule(url: str, rules: dict[str, str]) -> Column:
     return F.coalesce(F.lit(None).cast("string"), *[F.when(fits(rule), F.lit(rule)) for rule in ordered])
 
 
-def learnt_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.7) -> DataFrame:
+def learnt_rules(labelled: DataFrame, support: float = 0.0, confidence: float = 0.7, least_pages: int = 5) -> DataFrame:
     """Token combinations of unwanted pages, from ``labelled`` (url string, unwanted boolean).
 
-    Returns (token, tokens, confidence): every combination that occurs with an
-    unwanted page in at least ``support`` of the pages and whose pages are unwanted in at
-    least ``confidence`` of the cases.  ``token`` is the rarest of ``tokens``.
+    Returns (token, tokens, confidence): every combination that occurs with at least
+    ``least_pages`` unwanted pages and whose pages are unwanted in at least ``confidence``
+    of the cases.  The number of pages does not grow with the table, so that a host
+    can be learnt however small its share.  ``support`` asks for a share of all pages
+    besides.  ``token`` is the rarest of ``tokens``.
     """
     items = F.when(F.col("unwanted"), F.array_append(url_tokens("url"), _UNWANTED)).otherwise(url_tokens("url"))
-    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
-    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
+    count = labelled.count()
+    # half a page less, as the product with the count is rounded up
+    share = min(1.0, max(support, (least_pages - 0.5) / max(1, count)))
+    model = FPGrowth(minSupport=share, minConfidence=confidence).fit(labelled.select(items.alias("items")))
+    found = model.associationRules.where((F.col("consequent") == F.array(F.lit(_UNWANTED))) & F.lit(count >= least_pages))
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (
         found.select(F.col("antecedent").alias("tokens"), "confidence", F.explode("antecedent").alias("token"))
