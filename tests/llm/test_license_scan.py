@@ -49,3 +49,23 @@ def test_every_notice_is_its_own_best_match(spark):
     texts = [(0, text, name) for name, wordings in NOTICES.items() for text in wordings]
     docs = spark.createDataFrame(texts, "n int, text string, doc_id string")
     assert all(r["id"] == r["license"] for r in scan_licenses(docs).collect())
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = "you can redistribute it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+    bsd = (
+        NOTICES["BSD-3-Clause"][0] + ": 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce"
+        " the above copyright notice in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE AUTHOR"
+    )
+    third = "3. Neither the name of the author nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    cases = {
+        gnu.format("General", 2): "GPL-2.0", gnu.format("General", 3): "GPL-3.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+        gnu.format("Lesser General", 3): "LGPL-3.0", gnu.format("Affero General", 3): "AGPL-3.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC0 1.0": "CC0-1.0", "Released under the ISC License": "ISC",
+        "Released under the Apache License": None, "Licensed under the Apache License, Version 1.1": None,
+        bsd.format(""): "BSD-2-Clause", bsd.format(third): "BSD-3-Clause",
+    }
+    docs = spark.createDataFrame([(text, f"Some words. {text} More words.") for text in cases], "doc_id string, text string")
+    got = {r["id"]: (r["license"], r["licenses"]) for r in scan_licenses(docs).collect()}
+    assert got == {text: (name, [name] if name else []) for text, name in cases.items()}

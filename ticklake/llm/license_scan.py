@@ -21,13 +21,35 @@ from pyspark.sql import functions as F
 #: Usual wordings of licence notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Licensed under the BSD 3-Clause License",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+    ],
+    "CC0-1.0": ["Licensed under CC0 1.0", "This work is dedicated to the public domain under CC0 1.0", "Creative Commons CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
+for _short, _long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NOTICES[f"CC-{_short}-4.0"] = [f"Licensed under CC {_short} 4.0", f"This work is licensed under a Creative Commons {_long} 4.0 International License"]
+for _short, _long, _version in (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+):
+    NOTICES[_short] = [
+        f"This work is licensed under the GNU {_long} Public License, version {_version}",
+        f"under the terms of the GNU {_long} Public License as published by the Free Software Foundation, either version {_version} of the License",
+        f"under the terms of the GNU {_long} Public License version {_version} as published by the Free Software Foundation",
+    ]
+#: Words that tell related licences apart: a passage has the same of them as the notice, in the same order.
+TELLING = frozenset(
+    b"1 2 3 4 5 sa nc nd sharealike noncommercial noderivatives noderivs lesser library affero gnu apache mozilla bsd mit isc cc0".split()
+)
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -75,11 +97,19 @@ def align(text: Sequence, notice: Sequence) -> list[tuple[int, int]]:
 
 
 def find_notices(words: Sequence[bytes], notices: list[tuple[str, list[bytes]]], least: float) -> list[tuple[str, float, int, int, int]]:
-    """(name, coverage, first word, end, words aligned) of the best passage for each notice covered to ``least``."""
+    """(name, coverage, first word, end, words aligned) of the best passage for each notice covered to ``least``.
+
+    Only passages with the notice's own ``TELLING`` words count.
+    """
+    present = TELLING.intersection(words)
+    notices = [(name, notice) for name, notice in notices if present.issuperset(TELLING.intersection(notice))]
+    if not notices:
+        return []
     known = {word: i for i, word in enumerate(sorted({w for _, notice in notices for w in notice}))}
     ids = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
     found = []
     for name, notice in notices:
+        telling = [w for w in notice if w in TELLING]
         of_notice = np.zeros(len(known) + 1, bool)
         of_notice[[known[w] for w in notice]] = True
         span, need = 2 * len(notice), least * len(notice)
@@ -95,15 +125,25 @@ def find_notices(words: Sequence[bytes], notices: list[tuple[str, list[bytes]]],
             seen.add(passage)
             pairs = align(words[at : at + span], notice)
             share = len(pairs) / len(notice)
-            if pairs and share > best[0]:
-                best = (share, at + pairs[0][0], at + pairs[-1][0] + 1, len(pairs))
-            if share == 1:
-                break
+            if share <= best[0]:
+                continue
+            first, end = at + pairs[0][0], at + pairs[-1][0] + 1
+            if [w for w in words[first:end] if w in TELLING] == telling:
+                best = (share, first, end, len(pairs))
+                if share == 1:
+                    break
         if best[0] >= least:
             found.append((name, *best))
     return found
 
 
+def _without_shared_wording(found: list[tuple]) -> list[tuple]:
+    """``found`` without BSD-3-Clause where only its opening, which BSD-2-Clause has too, speaks for it."""
+    names = [f[0] for f in found]
+    shared = "BSD-2-Clause" in names and names.count("BSD-3-Clause") == 1
+    return [f for f in found if not (shared and f[0] == "BSD-3-Clause")]
+
+
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] = NOTICES, least: float = 0.8
 ) -> DataFrame:
@@ -112,7 +152,7 @@ def scan_licenses(
     ``license`` is the notice with the highest coverage of ``least`` or more, the longer
     one in a tie, then the first by name; it and its place are null where there is none.
     ``licenses`` lists all names found.  A passage may hold other words between those of
-    the notice, up to as many again.  Null and empty texts have no notice.  Repeated rows
+    the notice, up to as many again, but none of ``TELLING``.  Null and empty texts have no notice.  Repeated rows
     each keep their row; other columns are ignored; an empty table gives an empty table.
     """
     listed = [(name, words_of(text)) for name, texts in sorted(notices.items()) for text in texts]
@@ -121,7 +161,7 @@ def scan_licenses(
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            found = find_notices(words_of(text), listed, least)
+            found = _without_shared_wording(find_notices(words_of(text), listed, least))
             name, share, first, end, _ = max(found, key=lambda f: (f[1], f[4]), default=(None,) * 5)
             rows.append((name, share, first, end, sorted({f[0] for f in found})))
         out = pd.DataFrame(rows, columns=["license", "coverage", "first_word", "end_word", "licenses"])
