@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from ticklake.llm import language_id
 from ticklake.llm.decontamination import benchmark_overlap
+from ticklake.llm.jaccard_groups import similar_groups
+from ticklake.llm.lexical_search import rank_documents
 from ticklake.llm.license_scan import scan_licenses
 from ticklake.llm.packing import pack
 from ticklake.llm.repeated_spans import remove_repeated_spans
 from ticklake.llm.simhash_groups import near_duplicate_groups
+from ticklake.llm.source_divergence import audit_sources
 from ticklake.llm.topk_search import top_products
 from ticklake.llm.toxicity import ToxicityModel, train
 from ticklake.llm.uniform_shards import shuffle_into_shards
@@ -134,3 +137,20 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notice that every document carries, if any, and where it stands."""
     return scan_licenses(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share 85% of their four-word shingles."""
+    groups = similar_groups(_table(spark, folder, "documents"), shingle_words=4, percent=85)
+    return groups.withColumnsRenamed({"id": "doc_id", "group": "component_id"})
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms that mark each."""
+    return audit_sources(_table(spark, folder, "documents"), min_docs=3, top_terms=200)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest to every benchmark item by their words, to review what training data says about it."""
+    found = rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
