@@ -26,7 +26,7 @@ from ticklake.llm.components import component_roots, spanning_stars
 
 #: Coordinates of a point.
 COUNTED = 64
-#: Cells in which shingles are counted to tell common ones; the table of levels has one byte each.
+#: Cells in which shingles are counted to tell common ones; each has a level from 0 to 15.
 CELLS = 1 << 20
 #: Points that share a shingle, and shingles of a neighbourhood, that one task compares at a time.
 BLOCK_POINTS, BLOCK_SHINGLES = 2048, 1 << 20
@@ -59,7 +59,7 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
 
 
 def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each cell are, as the bit length of their count.
+    """How common the shingles of each cell are, as half the bit length of their count.
 
     A part of the table reports the cells that it fills more than once.  That
     finds every shingle that is common for the size of the table; the levels only
@@ -74,10 +74,15 @@ def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
         filled = np.flatnonzero(counts > 1)
         yield pd.DataFrame({"cell": filled, "count": counts[filled]})
 
-    held = texts.mapInPandas(cells, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
-    levels = np.zeros(CELLS, np.uint8)
-    levels[held["cell"].to_numpy(np.int64)] = np.ceil(np.log2(held["count"].to_numpy(np.float64) + 1))
-    return levels
+    counts = texts.mapInPandas(cells, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    level = F.least(F.ceil(F.log2(F.col("count") + 1) / 2), F.lit(15))
+    # eight levels to a number, so that little travels to Spark's driver
+    packed = counts.select(F.expr("cell div 8").alias("word"), F.expr("cell % 8").alias("at"), level.cast("long").alias("level"))
+    held = packed.groupBy("word").agg(F.sum(F.expr("level * cast(pow(16, at) as long)")).alias("bits")).toPandas()
+    words = np.zeros(CELLS // 8, "<u4")
+    words[held["word"].to_numpy(np.int64)] = held["bits"].to_numpy(np.int64)
+    halves = words.view(np.uint8)
+    return np.stack([halves & 15, halves >> 4], axis=1).ravel()
 
 
 def _points(width: int, percent: int, levels: np.ndarray) -> Callable:
