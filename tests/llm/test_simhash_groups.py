@@ -5,6 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from ticklake.llm import components
 from ticklake.llm import simhash_groups as sh
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -87,7 +88,9 @@ def test_nulls_repeats_and_empty_table(spark):
     assert sh.near_duplicate_groups(docs.where(F.lit(False))).count() == 0
 
 
-def test_long_path_is_one_component(spark):
+@pytest.mark.parametrize("at_once", [1 << 20, 0])
+def test_long_path_is_one_component(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "ONE_TASK", at_once)
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = sh.component_roots(edges).toPandas()
     assert len(roots) == 201 and roots["root"].nunique() == 1

@@ -251,7 +251,7 @@ def similar_groups(
     )
     keyed = classes.select("set", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b").select("key")
-    meeting = _dealt(keyed.join(shared, "key").withColumn("weight", F.lit(1)), "key", "set", "weight", BLOCK_POINTS)
+    meeting = _dealt(settled(keyed.join(shared, "key").withColumn("weight", F.lit(1))), "key", "set", "weight", BLOCK_POINTS)
     pointed = meeting.join(classes.select("set", "size", "counts"), "set").select("bucket", "size", "set", "counts")
     near = pointed.repartition("bucket").sortWithinPartitions("bucket", "size").mapInPandas(_near_points(percent), "a long, b long")
     neighbourhoods = settled(component_roots(near))
