@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ticklake.llm.byte_hash import RangeHashes, mixed, slices
 from ticklake.llm.checkpoints import settled
 from ticklake.llm.components import component_roots, spanning_stars
+from ticklake.llm.prefilter import only_held
 
 #: Coordinates of a point.
 COUNTED = 64
@@ -61,8 +62,8 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
 def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
     """How common the shingles of each cell are, as half the bit length of their count.
 
-    A part of the table reports the cells that it fills more than once.  That
-    finds every shingle that is common for the size of the table; the levels only
+    A part of the table reports the cells that are far fuller than its average, where
+    shingles common in the whole table lie; the others have level 0.  Levels only
     decide which shingles are looked up, never which sets are linked.
     """
 
@@ -71,7 +72,7 @@ def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
         for frame in frames:
             for hashes in shingle_sets(frame["text"], width):
                 np.add.at(counts, hashes % np.uint64(CELLS), 1)
-        filled = np.flatnonzero(counts > 1)
+        filled = np.flatnonzero(counts > 1 + 4 * counts.mean())
         yield pd.DataFrame({"cell": filled, "count": counts[filled]})
 
     counts = texts.mapInPandas(cells, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
@@ -250,15 +251,18 @@ def similar_groups(
         .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "counts", "keys")))
     )
     keyed = classes.select("set", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a <> b").select("key")
-    meeting = _dealt(settled(keyed.join(shared, "key").withColumn("weight", F.lit(1))), "key", "set", "weight", BLOCK_POINTS)
+    shared = settled(keyed.groupBy("key").count().where("count > 1").select("key"))
+    together = settled(only_held(keyed, "key", shared, "key").join(shared, "key").withColumn("weight", F.lit(1)))
+    meeting = _dealt(together, "key", "set", "weight", BLOCK_POINTS)
     pointed = meeting.join(classes.select("set", "size", "counts"), "set").select("bucket", "size", "set", "counts")
     near = pointed.repartition("bucket").sortWithinPartitions("bucket", "size").mapInPandas(_near_points(percent), "a long, b long")
     neighbourhoods = settled(component_roots(near))
 
     members = classes.join(neighbourhoods, classes["set"] == neighbourhoods["node"]).select("first.*", "set", "root", (F.col("size") + _PER_SET).alias("weight"))
-    dealt = _dealt(settled(members), "root", "set", "weight", BLOCK_SHINGLES)
-    texts = rows.withColumn("print", F.xxhash64("text")).join(dealt, ["id", "print"]).select("bucket", "set", "text").dropDuplicates(["bucket", "set"])
+    members = settled(members)
+    dealt = _dealt(members, "root", "set", "weight", BLOCK_SHINGLES)
+    near_texts = only_held(rows.withColumn("print", F.xxhash64("text")), "print", members, "print")
+    texts = near_texts.join(dealt, ["id", "print"]).select("bucket", "set", "text").dropDuplicates(["bucket", "set"])
     links = texts.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_links(shingle_words, percent), "a long, b long")
     roots = settled(component_roots(links))
 
