@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles overlap, by a tree over count vectors.
 
-Every distinct set becomes a point: its shingles are hashed into ``COUNTED`` groups, and
-the point's coordinates say how many fall into each.  Two sets share at most the sum
-of the lesser coordinates.  A tree of boxes over the points applies this bound to
+Every distinct set becomes a point: its shingles are hashed into groups, more of them
+for larger sets, and the point's coordinates say how many fall into each.  Two sets
+share at most the sum of the lesser coordinates.  A tree of boxes over the points applies this bound to
 whole boxes first, then to points, so that most pairs are never looked at.
 
 Work is dealt by content: two sets that are similar enough share one of the few
@@ -25,8 +25,8 @@ from ticklake.llm.checkpoints import settled
 from ticklake.llm.components import component_roots, spanning_stars
 from ticklake.llm.prefilter import only_held
 
-#: Coordinates of a point.
-COUNTED = 64
+#: Coordinates of a point, by the least size of set that has so many.
+COUNTED = {0: 64, 1024: 256, 4096: 1024}
 #: Cells in which shingles are counted to tell common ones; each has a level from 0 to 15.
 CELLS = 1 << 20
 #: Points that share a shingle, and shingles of a neighbourhood, that one task compares at a time.
@@ -34,7 +34,7 @@ BLOCK_POINTS, BLOCK_SHINGLES = 2048, 1 << 20
 #: Shingles that a set counts for in a block on top of its own, so that a block holds few sets.
 _PER_SET = 1024
 _FANOUT = 8
-_PAIRS_AT_ONCE = 1 << 15
+_COUNTS_AT_ONCE = 1 << 21
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -86,22 +86,28 @@ def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
     return np.stack([halves & 15, halves >> 4], axis=1).ravel()
 
 
+def _grouped(hashes: np.ndarray, percent: int) -> list[dict]:
+    """The point of a set, and a second one where a similar set could be large enough for more coordinates."""
+    widths = [max(c for least, c in COUNTED.items() if n >= least) for n in (len(hashes), 100 * len(hashes) // percent)]
+    groups = (hashes >> np.uint64(40)).astype(np.int64)
+    return [{"width": w, "counts": np.bincount(groups % w, minlength=w).astype("<u2").tobytes()} for w in sorted(set(widths))]
+
+
 def _points(width: int, percent: int, levels: np.ndarray) -> Callable:
-    """A function of texts: the set's size, a hash of all of it, its counts and the shingles to look up."""
+    """A function of texts: the set's size, a hash of all of it, its points and the shingles to look up."""
 
-    @F.pandas_udf("size int, set long, counts binary, keys array<long>")
+    @F.pandas_udf("size int, set long, points array<struct<width int, counts binary>>, keys array<long>")
     def points(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for hashes in shingle_sets(texts, width):
             n = len(hashes)
-            counts = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % COUNTED, minlength=COUNTED)
             common = levels[(hashes % np.uint64(CELLS)).astype(np.int64)]
             # similar sets share at least this part of either, so the shingles beyond it cannot all differ
             looked_up = n - -(-percent * n // 100) + 1 if n else 0
             keys = hashes[np.lexsort((hashes, common))[:looked_up]]
             whole = mixed(np.array([mixed(hashes).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]
-            rows.append((n, whole, counts.astype("<u4").tobytes(), keys.view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "set", "counts", "keys"])
+            rows.append((n, whole, _grouped(hashes, percent), keys.view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "set", "points", "keys"])
 
     return points
 
@@ -136,17 +142,18 @@ def surviving_pairs(bucket: np.ndarray, size: np.ndarray, counts: np.ndarray, pe
         levels.append(
             (low[at], np.maximum.reduceat(high, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at), np.maximum.reduceat(upper, at))
         )
+    at_once = _COUNTS_AT_ONCE // counts.shape[1]
     todo = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while todo:
         level, a, b = todo.pop()
-        if len(a) > _PAIRS_AT_ONCE:
-            todo += [(level, a[:_PAIRS_AT_ONCE], b[:_PAIRS_AT_ONCE]), (level, a[_PAIRS_AT_ONCE:], b[_PAIRS_AT_ONCE:])]
-            continue
         low, high, least, most, upper = levels[level]
         meet = (low[b] <= high[a]) & (100 * most[a] >= percent * least[b]) & (100 * most[b] >= percent * least[a])
         if not level:
             meet &= a < b
         a, b = a[meet], b[meet]
+        if len(a) > at_once:
+            todo += [(level, a[i : i + at_once], b[i : i + at_once]) for i in range(0, len(a), at_once)]
+            continue
         shared = np.minimum(upper[a], upper[b]).sum(axis=1, dtype=np.int64)
         near = (100 + percent) * shared >= percent * (least[a] + least[b])
         a, b = a[near], b[near]
@@ -182,13 +189,13 @@ def _star_rows(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 def _near_points(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def near(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _by_bucket(frames, 1 << 14):
-            name = rows["set"].to_numpy()
-            counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, COUNTED)
             found = []
-            for a, b in surviving_pairs(rows["bucket"].to_numpy(), rows["size"].to_numpy(np.int64), counts, percent):
-                found.append((name[a], name[b]))
-                if sum(len(a) for a, _ in found) > 1 << 20:
-                    found = [_star_rows(found)]
+            for width, part in rows.groupby("width"):
+                name, counts = part["set"].to_numpy(), np.frombuffer(b"".join(part["counts"]), "<u2").reshape(-1, width)
+                for a, b in surviving_pairs(part["bucket"].to_numpy(), part["size"].to_numpy(np.int64), counts, percent):
+                    found.append((name[a], name[b]))
+                    if sum(len(a) for a, _ in found) > 1 << 20:
+                        found = [_star_rows(found)]
             if found:
                 a, b = _star_rows(found)
                 yield pd.DataFrame({"a": a, "b": b})
@@ -248,13 +255,13 @@ def similar_groups(
     marked = settled(rows.select("id", F.xxhash64("text").alias("print"), points("text").alias("p")).select("id", "print", "p.*"))
     classes = settled(
         marked.where("size > 0 and id is not null").groupBy("set")
-        .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "counts", "keys")))
+        .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "points", "keys")))
     )
     keyed = classes.select("set", F.explode("keys").alias("key"))
     shared = settled(keyed.groupBy("key").count().where("count > 1").select("key"))
     together = settled(only_held(keyed, "key", shared, "key").join(shared, "key").withColumn("weight", F.lit(1)))
     meeting = _dealt(together, "key", "set", "weight", BLOCK_POINTS)
-    pointed = meeting.join(classes.select("set", "size", "counts"), "set").select("bucket", "size", "set", "counts")
+    pointed = meeting.join(classes.select("set", "size", F.explode("points").alias("p")), "set").select("set", "size", "p.*", F.xxhash64("bucket", "p.width").alias("bucket"))
     near = pointed.repartition("bucket").sortWithinPartitions("bucket", "size").mapInPandas(_near_points(percent), "a long, b long")
     neighbourhoods = settled(component_roots(near))
 
