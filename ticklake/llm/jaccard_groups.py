@@ -258,7 +258,9 @@ def similar_groups(
         .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "points", "keys")))
     )
     keyed = classes.select("set", F.explode("keys").alias("key"))
-    shared = settled(keyed.groupBy("key").count().where("count > 1").select("key"))
+    # of all shingles that the same sets look up, one brings these sets together
+    holders = keyed.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("members")).where("sets > 1")
+    shared = settled(holders.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key"))
     together = settled(only_held(keyed, "key", shared, "key").join(shared, "key").withColumn("weight", F.lit(1)))
     meeting = _dealt(together, "key", "set", "weight", BLOCK_POINTS)
     pointed = meeting.join(classes.select("set", "size", F.explode("points").alias("p")), "set").select("set", "size", "p.*", F.xxhash64("bucket", "p.width").alias("bucket"))
