@@ -57,6 +57,11 @@ def test_payload_problems(spark):
         ('{"arrBidPrice":[1.5]}', "bad_type"),
         ('{"arrBidPrice":"1 2"}', "bad_type"),
         ('{"somethingElse":"x","uiOpenPx":2}', None),
+        # unknown fields that hold a record field's name at a lower level, or in quotes
+        ('{"somethingElse":{"uiOpenPx":"x"},"uiOpenPx":2}', None),
+        ('{"somethingElse":[{"uiOpenPx":"x"}],"uiOpenPx":"2"}', "bad_type"),
+        ('{"a, uiOpenPx: STRING":1}', None),
+        ('{"a b":1,"arrBidPrice":[{"b":1}]}', "bad_type"),
     ]
     df = spark.createDataFrame([(p.encode() if isinstance(p, str) else p, e) for p, e in payloads], "value binary, expected string")
     for r in df.select("expected", cells.payload_problem("value").alias("got")).collect():

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from ticklake.operators import ordinals
 from ticklake.operators.ordinals import (
     add_key_ordinals,
-    continue_key_ordinals,
     expand_ordinals,
     key_ordinals,
-    loaded_key_counts,
     unique_keys,
 )
 
@@ -77,13 +75,21 @@ def test_key_ordinals_groups_nulls(spark):
     assert sorted(r["ordinal"] for r in out) == [1, 2]
 
 
-def test_continue_numbering(spark):
-    final = spark.createDataFrame([("K00001",), ("K00002",), ("KX00001",), ("Q00001",)], "k string")
-    new = spark.createDataFrame([("K",), ("K",), ("KX",), ("N",), (None,)], "k string")
-    starts = {r["k"]: r["start"] for r in loaded_key_counts(final, new, key="k").collect()}
-    assert starts == {"K": 2, "KX": 1, "N": 0}
-    out = sorted(r["k"] or "" for r in continue_key_ordinals(new, final, key="k").collect())
-    assert out == ["", "K00003", "K00004", "KX00002", "N00001"]
+@pytest.mark.parametrize("hot", ["K", None])
+def test_one_key_from_text_files_is_spread_over_its_partitions(spark, scratch, hot):
+    spark.createDataFrame([(hot, i) for i in range(800)], "k string, v int").repartition(8).write.csv(f"{scratch}/t")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128MB")
+    try:
+        rows = spark.read.schema("k string, v int").csv(f"{scratch}/t")
+        out = add_key_ordinals(rows, key="k", start=spark.createDataFrame([("K", 5)], "k string, start long"), range_partition=True)
+        parts = out.groupBy(F.spark_partition_id()).count().collect()
+        first = 6 if hot else 1
+        assert sorted(r["ordinal"] for r in out.collect()) == list(range(first, first + 800))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(parts) > 4 and max(r["count"] for r in parts) < 400
 
 
 def test_expand_ordinals_spreads_large_counts(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.schema import DAY, KEY
@@ -84,3 +84,31 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *ROW_IDENTITY), F.lit(1 << 40)) / (1 << 40)
     return with_row_identity(df).where(draw < fraction).select(df.columns)
+
+
+#: Registers of a day's summary, as a power of two: a standard error of 0.8% in 16 kB.
+SUMMARY_BITS = 14
+
+
+def add_key_summaries(df: DataFrame, path: str, key: str = KEY) -> None:
+    """Append one summary of the distinct keys of each day in ``df`` to the table ``path``.
+
+    Summaries of other days stay untouched.  A day may be added in several goes or
+    again, since merging summaries counts each key once.
+    """
+    summaries = df.groupBy(DAY).agg(F.hll_sketch_agg(key, F.lit(SUMMARY_BITS)).alias("keys"))
+    summaries.coalesce(1).write.mode("append").parquet(path)
+
+
+def distinct_keys_between_days(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct non-null keys for every pair of days, ends included.
+
+    A range is that of one day less merged with the last day's summary, so all ranges
+    cost one merge each.
+    """
+    number = F.row_number().over(Window.orderBy(DAY))
+    days = summaries.groupBy(DAY).agg(F.hll_union_agg("keys").alias("keys")).withColumn("n", number).withColumn("days", F.count("*").over(Window.partitionBy()))
+    starts = days.select(F.col(DAY).alias("first_day"), F.explode(F.sequence("n", F.col("days").cast("int"))).alias("n"))
+    upto = Window.partitionBy("first_day").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    merged = starts.join(days, "n").withColumn("merged", F.hll_union_agg("keys").over(upto))
+    return merged.select("first_day", F.col(DAY).alias("last_day"), F.hll_sketch_estimate("merged").cast("double").alias("distinct_keys"))

@@ -102,18 +102,25 @@ def pack_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
     return records.select(record_payload(columns).alias("payload"))
 
 
-def _field_type_ok(doc: Column, name: str) -> Column:
-    """Whether field ``name`` of variant ``doc`` is absent, null, or of the record's JSON type."""
-    path = f"$.{name}"
-    value = F.try_variant_get(doc, path, "variant")
-    kind = F.schema_of_variant(value)
-    if name in TEXT_COLUMNS:
-        return value.isNull() | kind.isin("STRING", "VOID")
-    if name in ARRAY_COLUMNS:
-        elements = F.try_variant_get(doc, path, "array<variant>")
-        ints = F.forall(elements, lambda e: e.isNull() | F.schema_of_variant(e).isin("BIGINT", "VOID"))
-        return value.isNull() | (kind == "VOID") | (kind.startswith("ARRAY") & F.coalesce(ints, F.lit(False)))
-    return value.isNull() | kind.isin("BIGINT", "VOID")
+def _fields_ok(doc: Column, columns: Sequence[str]) -> Column:
+    """Whether every record field of object ``doc`` is null or of the record's JSON type, field by field."""
+
+    def fits(field: Column) -> Column:
+        name, kind = field["key"], F.schema_of_variant(field["value"])
+        numbers = [c for c in columns if c not in TEXT_COLUMNS and c not in ARRAY_COLUMNS]
+        wrong = (name.isin(*TEXT_COLUMNS) & (kind != "STRING")) | (name.isin(*ARRAY_COLUMNS) & ~kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"))
+        return ~name.isin(*columns) | field["value"].isNull() | (kind == "VOID") | ~(wrong | (name.isin(*numbers) & (kind != "BIGINT")))
+
+    return F.forall(F.map_entries(F.try_variant_get(doc, "$", "map<string, variant>")), fits)
+
+
+def _wrong_type(columns: Sequence[str]) -> str:
+    """A pattern that finds a record field of another type in the schema text of a flat JSON object."""
+    kinds = {"STRING": [], "ARRAY<(?:BIGINT|VOID)>": [], "BIGINT": []}
+    for name in columns:
+        kinds["STRING" if name in TEXT_COLUMNS else "ARRAY<(?:BIGINT|VOID)>" if name in ARRAY_COLUMNS else "BIGINT"].append(name)
+    wrong = "|".join(f"(?:{'|'.join(names)}): (?!(?:{kind}|VOID)[,>])" for kind, names in kinds.items() if names)
+    return f"(?:^OBJECT<|, )(?:{wrong})"
 
 
 def payload_problem(payload: str | Column, columns: Sequence[str] = RECORD_COLUMNS) -> Column:
@@ -124,16 +131,18 @@ def payload_problem(payload: str | Column, columns: Sequence[str] = RECORD_COLUM
     non-array for an array, or a non-integer element).  Absent and unknown
     fields are fine.  The text is parsed once into a variant,
     as the first of two array elements: text cut short or followed by more
-    leaves no such array.
+    leaves no such array.  The types of all fields are then read off the object's
+    schema at once; only objects that hold others, or names that need quotes, are
+    looked at field by field.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), payload_text(payload), F.lit(",0]")))
     whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     doc = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    all_ok = F.lit(True)
-    for name in columns:
-        all_ok = all_ok & F.coalesce(_field_type_ok(doc, name), F.lit(False))
-    return F.when(~is_object, F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
+    schema = F.schema_of_variant(doc)
+    is_object = F.coalesce(schema.startswith("OBJECT"), F.lit(False))
+    flat = ~schema.rlike("`|.OBJECT<")
+    ok = F.when(flat, ~schema.rlike(_wrong_type(columns))).otherwise(_fields_ok(doc, columns))
+    return F.when(~is_object, F.lit("not_json")).when(~ok, F.lit("bad_type"))
 
 
 def unpack_records(cells: DataFrame, payload: str = "value") -> DataFrame:

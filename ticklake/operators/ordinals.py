@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.keys import ORDINAL_WIDTH, suffix_key
 from ticklake.schema import KEY
 from ticklake.sinks.paths import scratch_root
-from ticklake.sources.tables import ROW_FILE, ROW_IDENTITY, ROW_POS, with_row_identity
+from ticklake.sources.tables import ROW_FILE, ROW_IDENTITY, ROW_POS, names_rows, with_row_identity
 
 ORDINAL = "ordinal"
 # Largest number of offsets that is broadcast; beyond it the offsets are joined by a shuffle.
@@ -40,10 +40,14 @@ def add_key_ordinals(
     otherwise their ordinal is null.  With ``range_partition`` the single
     exchange is a range partitioning by (key, file), so the output partitions
     hold ascending key ranges.  ``start`` (columns ``key`` and ``start``, one row
-    per non-null key) shifts a key's ordinals to start+1..start+n.  ``df`` should
-    come straight from a scan (see :func:`with_row_identity`).
+    per non-null key) shifts a key's ordinals to start+1..start+n.
+
+    ``df`` should come straight from a Parquet scan.  Other inputs, such as text files
+    and stream batches, are fixed by a checkpoint first, and each of their
+    partitions counts as a file.
     """
-    data = with_row_identity(df)
+    scratch_root(df.sparkSession)
+    data = with_row_identity(df if names_rows(df) else df.checkpoint())
     added = [c for c in ROW_IDENTITY if c not in df.columns]
 
     counts = data.groupBy(key, ROW_FILE).agg(F.count(F.lit(1)).alias("_n"))
@@ -55,7 +59,6 @@ def add_key_ordinals(
         offsets = offsets.join(start.select(key, "start"), key, "left").withColumn(
             "_offset", F.col("_offset") + F.coalesce(F.col("start"), F.lit(0))
         )
-    scratch_root(df.sparkSession)
     offsets = offsets.where("_offset > 0").select(F.col(key).alias("_key"), F.col(ROW_FILE).alias("_file"), "_offset").checkpoint()
     if offsets.count() <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
@@ -93,54 +96,6 @@ def unique_keys(
     return numbered.withColumn(key, suffix_key(F.col(key), F.col(ORDINAL), width)).select(*columns)
 
 
-def loaded_key_counts(final_keys: DataFrame, new_keys: DataFrame, key: str = KEY) -> DataFrame:
-    """For each distinct non-null key of ``new_keys``: how many ``final_keys`` are it plus an ordinal.
-
-    A final key counts for key k when it is k followed by a valid ordinal
-    text: five digits other than 00000, or six or more digits without a
-    leading zero.  The lengths of the new keys (a handful of values) are
-    collected, and each final key is cut at those lengths only, so the final
-    table is expanded by that small factor and then joined by key.
-    """
-    distinct_new = new_keys.where(F.col(key).isNotNull()).select(key).distinct()
-    lengths = sorted(r[0] for r in distinct_new.select(F.length(key)).distinct().collect())
-    if not lengths:
-        return distinct_new.withColumn("start", F.lit(0).cast("bigint"))
-    cuts = F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len")
-    candidates = final_keys.where(F.col(key).isNotNull()).select(key, cuts)
-    prefix = F.expr(f"substring(`{key}`, 1, _len)")
-    rest = F.expr(f"substring(`{key}`, _len + 1)")
-    valid = (rest.rlike(r"^[0-9]{5}\z") & (rest != "00000")) | rest.rlike(r"^[1-9][0-9]{5,}\z")
-    counted = (
-        candidates.where(valid)
-        .select(prefix.alias(key))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("start"))
-    )
-    return distinct_new.join(counted, key, "left").select(
-        key, F.coalesce(F.col("start"), F.lit(0)).cast("bigint").alias("start")
-    )
-
-
-def continue_key_ordinals(
-    new_rows: DataFrame,
-    final_keys: DataFrame,
-    key: str = KEY,
-    width: int = ORDINAL_WIDTH,
-    **kwargs,
-) -> DataFrame:
-    """Suffix ``new_rows``' keys, continuing the numbering of an existing final table.
-
-    ``final_keys`` holds the (suffixed) key of every loaded row.  A key k with m
-    loaded keys k+ordinal gives its n new rows the ordinals m+1..m+n; a new key
-    starts at 1.  Null keys stay null.
-    """
-    columns = new_rows.columns
-    start = loaded_key_counts(final_keys.select(key), new_rows.select(key), key)
-    numbered = add_key_ordinals(new_rows, key=key, nulls_group=False, start=start, **kwargs)
-    return numbered.withColumn(key, suffix_key(F.col(key), F.col(ORDINAL), width)).select(*columns)
-
-
 # Ordinals are generated in chunks of this many, spread over tasks.
 ORDINAL_CHUNK = 100_000
 

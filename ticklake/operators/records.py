@@ -28,16 +28,6 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), tables)
 
 
-def sort_by_key(df: DataFrame, key: str = KEY, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Order rows by key ascending (binary string order), nulls first.
-
-    The sort is a range exchange followed by a local sort, so partitions (and
-    the files written from them) hold ascending key ranges.  ``tiebreak``
-    columns split the rows of one very frequent key over several ranges.
-    """
-    return df.orderBy(F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
-
-
 def preview(df: DataFrame, n: int = 10, key: str | None = KEY) -> DataFrame:
     """The first ``n`` rows in key order (a top-k, not a full sort), or any ``n`` rows."""
     if key is None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.cells import (
     CELL_COLUMNS,
+    CELL_ID,
     kv_cells,
     latest_wide_rows,
     require_unique_cells,
@@ -297,6 +298,39 @@ def backfill_days(
     return final.rows()
 
 
+def _put_replaced_cells(final: DayTable, day: str, kv_root: str) -> None:
+    """Bring the key-value table up to the day's latest version, unless that is done."""
+    versions = final.numbered.versions(final.numbered.part(f"day={day}")).complete_paths()
+    version = versions[-1].rsplit("/", 1)[-1]
+    if len(versions) < 2 or final.loaded(f"{day}-{version}"):
+        return
+    before, now = (final.spark.read.schema(RECORD_SCHEMA).parquet(p) for p in versions[-2:])
+    cells = kv_cells(now.where(F.col(KEY).isNotNull()))
+    gone = kv_cells(before.where(F.col(KEY).isNotNull())).join(cells.select(*CELL_ID), CELL_ID, "left_anti")
+    CellTable(final.spark, kv_root).append(cells, f"day={day}-{version}", gone)
+    final.mark_loaded(f"{day}-{version}")
+
+
+def corrected_day_reload(
+    spark: SparkSession, feed_root: str, day: str, final: DayTable, kv_root: str
+) -> DataFrame:
+    """Replace a loaded day's records and cells with those of its corrected feed file.
+
+    Records of other days keep their keys and values.  Each key's corrected records
+    get the lowest ordinals that no other day's record holds.  Cells of records that
+    are gone are deleted, corrected ones are put, and no others are touched.
+    The day's records change in one step; a reload that was stopped before or after
+    it and is started again ends the same, as does a repeated one.  Returns the
+    whole final table.
+    """
+    if not final.loaded(day):
+        raise LoadStopped(f"day {day} is not loaded yet")
+    _put_replaced_cells(final, day, kv_root)
+    final.replace(typed_feed_days(spark, feed_root, [day]), f"day={day}")
+    _put_replaced_cells(final, day, kv_root)
+    return final.rows()
+
+
 def connector_load(
     spark: SparkSession,
     final_path: str,

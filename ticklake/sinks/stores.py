@@ -36,10 +36,6 @@ CELL_SCHEMA = T.StructType(
 )
 
 
-class MissingKeys(ValueError):
-    """Documents to merge by key carry null keys."""
-
-
 class VersionedTable:
     """A folder of Parquet (or JSON) versions; the newest complete one is current."""
 
@@ -56,12 +52,20 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:08d}"
 
+    def complete_paths(self) -> list[str]:
+        """The folders of all complete versions, oldest first."""
+        return [p for p in map(self._path, self._versions()) if exists(self.spark, f"{p}/_SUCCESS")]
+
     def current_path(self) -> str | None:
         for v in reversed(self._versions()):
             if exists(self.spark, f"{self._path(v)}/_SUCCESS"):
                 return self._path(v)
         return None
 
+    def next_path(self) -> str:
+        """The folder that the next version will have."""
+        return self._path(max(self._versions(), default=0) + 1)
+
     def exists(self) -> bool:
         return self.current_path() is not None
 
@@ -84,8 +88,7 @@ class VersionedTable:
         columns, so lookups by them prune files.  ``in_ranges`` says that the
         partitions of ``df`` hold ranges of them already, so rows stay where they are.
         """
-        versions = self._versions()
-        path = self._path((versions[-1] if versions else 0) + 1)
+        path = self.next_path()
         if sort_by:
             df = df.sortWithinPartitions(*sort_by) if in_ranges else df.orderBy(*sort_by)
         df.write.mode("errorifexists").format(self.fmt).save(path)
@@ -117,6 +120,10 @@ class PartTable:
         if not table.exists():
             table.commit(rows().select(*self.schema.fieldNames()))
 
+    def versions(self, part: str) -> VersionedTable:
+        """The versions of a part; the newest complete one counts."""
+        return VersionedTable(self.spark, f"{self.root}/{part}", schema=self.schema)
+
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those of the parts before ``before``."""
         return self._read([n for n in self.parts() if before is None or n < before])
@@ -135,7 +142,7 @@ class CellTable(VersionedTable):
     """A key-value table of cells ``(row_key, family, qualifier, value)``.
 
     Its content is the current version and the batches appended to it since, the
-    latest write of a cell winning.
+    latest write of a cell winning.  A batch may also say that cells are gone.
     """
 
     def __init__(self, spark: SparkSession, root: str, families: Sequence[str] = (FAMILY,)):
@@ -155,7 +162,7 @@ class CellTable(VersionedTable):
         return batch
 
     def _appended(self) -> PartTable:
-        schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("_batch", T.LongType())])
+        schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("_batch", T.LongType()), T.StructField("_gone", T.BooleanType())])
         return PartTable(self.spark, f"{self.current_path() or self._path(0)}-appended", schema)
 
     def read(self) -> DataFrame:
@@ -163,15 +170,25 @@ class CellTable(VersionedTable):
         cells, appended = super().read(), self._appended()
         if not appended.parts():
             return cells
-        writes = cells.select(*CELL_COLUMNS, F.lit(-1).cast("long").alias("_batch")).unionByName(appended.read())
-        latest = writes.groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value")).alias("_last"))
-        return latest.select(*CELL_ID, "_last.value")
+        writes = cells.select(*CELL_COLUMNS, F.lit(-1).cast("long").alias("_batch"), F.lit(None).cast("boolean").alias("_gone")).unionByName(appended.read())
+        latest = writes.groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value", "_gone")).alias("_last"))
+        return latest.where("_last._gone is not true").select(*CELL_ID, "_last.value")
 
-    def append(self, cells: DataFrame, name: str) -> None:
-        """Put ``cells`` as batch ``name`` without rewriting the others; a batch put before is left alone."""
+    def append(self, cells: DataFrame, name: str, gone: DataFrame | None = None) -> None:
+        """Put ``cells`` as batch ``name`` without rewriting the others; a batch put before is left alone.
+
+        ``gone`` names cells (row_key, family, qualifier) to delete, none of them among ``cells``.
+        """
         appended = self._appended()
         part = appended.part(name)
-        appended.add(part, lambda: self._checked(cells).withColumn("_batch", F.lit(int(part[:8])).cast("long")))
+
+        def batch() -> DataFrame:
+            puts = self._checked(cells).withColumn("_gone", F.lit(False))
+            if gone is not None:
+                puts = puts.unionByName(gone.select(*CELL_ID, F.lit(None).cast("binary").alias("value"), F.lit(True).alias("_gone")))
+            return puts.withColumn("_batch", F.lit(int(part[:8])).cast("long"))
+
+        appended.add(part, batch)
 
     def replace(self, cells: DataFrame, checked: bool = False, in_ranges: bool = False) -> str:
         """Make the table hold exactly ``cells`` (a drop and recreate with the same families).
