@@ -258,12 +258,14 @@ def similar_groups(
         .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "points", "keys")))
     )
     keyed = classes.select("set", F.explode("keys").alias("key"))
+    repeated = settled(keyed.groupBy("key").count().where("count > 1").select("key"))
+    together = settled(only_held(keyed, "key", repeated, "key").join(repeated, "key"))
     # of all shingles that the same sets look up, one brings these sets together
-    holders = keyed.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("members")).where("sets > 1")
-    shared = settled(holders.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key"))
-    together = settled(only_held(keyed, "key", shared, "key").join(shared, "key").withColumn("weight", F.lit(1)))
-    meeting = _dealt(together, "key", "set", "weight", BLOCK_POINTS)
-    pointed = meeting.join(classes.select("set", "size", F.explode("points").alias("p")), "set").select("set", "size", "p.*", F.xxhash64("bucket", "p.width").alias("bucket"))
+    members = together.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("members"))
+    chosen = members.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
+    meeting = _dealt(settled(together.join(chosen, "key").withColumn("weight", F.lit(1))), "key", "set", "weight", BLOCK_POINTS)
+    points_of = only_held(classes.select("set", "size", "points"), "set", together, "set").select("set", "size", F.explode("points").alias("p"))
+    pointed = meeting.join(points_of, "set").select("set", "size", "p.*", F.xxhash64("bucket", "p.width").alias("bucket"))
     near = pointed.repartition("bucket").sortWithinPartitions("bucket", "size").mapInPandas(_near_points(percent), "a long, b long")
     neighbourhoods = settled(component_roots(near))
 
@@ -271,8 +273,8 @@ def similar_groups(
     members = settled(members)
     dealt = _dealt(members, "root", "set", "weight", BLOCK_SHINGLES)
     near_texts = only_held(rows.withColumn("print", F.xxhash64("text")), "print", members, "print")
-    texts = near_texts.join(dealt, ["id", "print"]).select("bucket", "set", "text").dropDuplicates(["bucket", "set"])
-    links = texts.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_links(shingle_words, percent), "a long, b long")
+    texts = near_texts.join(dealt, ["id", "print"]).select("bucket", "set", "text").repartition("bucket").dropDuplicates(["bucket", "set"])
+    links = texts.sortWithinPartitions("bucket").mapInPandas(_links(shingle_words, percent), "a long, b long")
     roots = settled(component_roots(links))
 
     rooted = classes.join(roots, classes["set"] == roots["node"], "left").select("set", "first.id", F.coalesce("root", "set").alias("root"))
