@@ -257,13 +257,14 @@ def similar_groups(
         marked.where("size > 0 and id is not null").groupBy("set")
         .agg(F.min(F.struct("id", "print")).alias("first"), *(F.first(c).alias(c) for c in ("size", "points", "keys")))
     )
-    keyed = classes.select("set", F.explode("keys").alias("key"))
+    keyed = classes.select("set", "size", F.explode("keys").alias("key"))
     repeated = settled(keyed.groupBy("key").count().where("count > 1").select("key"))
     together = settled(only_held(keyed, "key", repeated, "key").join(repeated, "key"))
-    # of all shingles that the same sets look up, one brings these sets together
-    members = together.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("members"))
-    chosen = members.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
-    meeting = _dealt(settled(together.join(chosen, "key").withColumn("weight", F.lit(1))), "key", "set", "weight", BLOCK_POINTS)
+    # of all shingles that the same sets look up, one brings these sets together, unless they are two of unlike size
+    members = together.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set").alias("members"), F.min("size").alias("least"), F.max("size").alias("most"))
+    fitting = members.where((F.col("sets") > 2) | (100 * F.col("least") >= percent * F.col("most")))
+    chosen = fitting.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
+    meeting = _dealt(settled(together.drop("size").join(chosen, "key").withColumn("weight", F.lit(1))), "key", "set", "weight", BLOCK_POINTS)
     points_of = only_held(classes.select("set", "size", "points"), "set", together, "set").select("set", "size", F.explode("points").alias("p"))
     pointed = meeting.join(points_of, "set").select("set", "size", "p.*", F.xxhash64("bucket", "p.width").alias("bucket"))
     near = pointed.repartition("bucket").sortWithinPartitions("bucket", "size").mapInPandas(_near_points(percent), "a long, b long")
