@@ -84,3 +84,6 @@ def test_tree_keeps_every_pair_within_the_bound():
     shared = np.minimum(counts[:, None], counts).sum(axis=2)
     fits = (185 * shared >= 85 * (size[:, None] + size)) & (bucket[:, None] == bucket)
     assert got == set(zip(*(x.tolist() for x in np.nonzero(np.triu(fits, 1)))))
+    # coordinates that end early bound less sharply, but lose nothing
+    cut = {(int(a), int(b)) for x, y in jg.surviving_pairs(bucket, size, counts.clip(max=3), 85) for a, b in zip(x, y)}
+    assert got < cut

@@ -87,10 +87,13 @@ def _common_levels(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _grouped(hashes: np.ndarray, percent: int) -> list[dict]:
-    """The point of a set, and a second one where a similar set could be large enough for more coordinates."""
+    """The point of a set, and a second one where a similar set could be large enough for more coordinates.
+
+    Coordinates end at 255, so that each is one byte.
+    """
     widths = [max(c for least, c in COUNTED.items() if n >= least) for n in (len(hashes), 100 * len(hashes) // percent)]
     groups = (hashes >> np.uint64(40)).astype(np.int64)
-    return [{"width": w, "counts": np.bincount(groups % w, minlength=w).astype("<u2").tobytes()} for w in sorted(set(widths))]
+    return [{"width": w, "counts": np.bincount(groups % w, minlength=w).clip(max=255).astype("u1").tobytes()} for w in sorted(set(widths))]
 
 
 def _points(width: int, percent: int, levels: np.ndarray) -> Callable:
@@ -134,19 +137,21 @@ def surviving_pairs(bucket: np.ndarray, size: np.ndarray, counts: np.ndarray, pe
     """Pairs of points of one bucket that may reach ``percent``, from the root of the tree to its leaves.
 
     Points are sorted by bucket and size; a box covers ``_FANOUT`` neighbours of the level below.
+    What a point's coordinates leave out of its size could all be shared as well.
     """
-    levels = [(bucket, bucket, size, size, counts)]
+    levels = [(bucket, bucket, size, size, counts, size - counts.sum(axis=1, dtype=np.int64))]
     while len(levels[-1][0]) > 1:
-        low, high, least, most, upper = levels[-1]
+        low, high, least, most, upper, left_out = levels[-1]
         at = np.arange(0, len(low), _FANOUT)
         levels.append(
-            (low[at], np.maximum.reduceat(high, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at), np.maximum.reduceat(upper, at))
+            (low[at], np.maximum.reduceat(high, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at),
+             np.maximum.reduceat(upper, at), np.maximum.reduceat(left_out, at))
         )
     at_once = _COUNTS_AT_ONCE // counts.shape[1]
     todo = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while todo:
         level, a, b = todo.pop()
-        low, high, least, most, upper = levels[level]
+        low, high, least, most, upper, left_out = levels[level]
         meet = (low[b] <= high[a]) & (100 * most[a] >= percent * least[b]) & (100 * most[b] >= percent * least[a])
         if not level:
             meet &= a < b
@@ -154,7 +159,7 @@ def surviving_pairs(bucket: np.ndarray, size: np.ndarray, counts: np.ndarray, pe
         if len(a) > at_once:
             todo += [(level, a[i : i + at_once], b[i : i + at_once]) for i in range(0, len(a), at_once)]
             continue
-        shared = np.minimum(upper[a], upper[b]).sum(axis=1, dtype=np.int64)
+        shared = np.minimum(upper[a], upper[b]).sum(axis=1, dtype=np.int64) + np.minimum(left_out[a], left_out[b])
         near = (100 + percent) * shared >= percent * (least[a] + least[b])
         a, b = a[near], b[near]
         if not level:
@@ -191,7 +196,7 @@ def _near_points(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
         for rows in _by_bucket(frames, 1 << 14):
             found = []
             for width, part in rows.groupby("width"):
-                name, counts = part["set"].to_numpy(), np.frombuffer(b"".join(part["counts"]), "<u2").reshape(-1, width)
+                name, counts = part["set"].to_numpy(), np.frombuffer(b"".join(part["counts"]), "u1").reshape(-1, width)
                 for a, b in surviving_pairs(part["bucket"].to_numpy(), part["size"].to_numpy(np.int64), counts, percent):
                     found.append((name[a], name[b]))
                     if sum(len(a) for a, _ in found) > 1 << 20:
