@@ -31,12 +31,12 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def only_held(df: DataFrame, value: str | Column, table: DataFrame, held: str | Column) -> DataFrame:
+def only_held(df: DataFrame, value: str | Column, table: DataFrame, held: str | Column, bits: int = 1 << 25) -> DataFrame:
     """Rows of ``df`` whose hash ``value`` may be among ``held`` of ``table``, so that few others are exchanged.
 
-    The bits are sent to all tasks as a table of at most ``BITS`` / 64 rows.
+    The bits are sent to all tasks as a table of at most ``bits`` / 64 rows.
     """
-    place = lambda c: F.pmod(c, F.lit(BITS))
+    place = lambda c: F.pmod(c, F.lit(bits))
     one = "shiftleft(1L, cast(bit & 63 as int))"
     words = table.select(place(held).alias("bit")).groupBy(F.shiftright("bit", 6).alias("_word")).agg(F.expr(f"bit_or({one})").alias("_bits"))
     marked = df.withColumn("bit", place(value)).withColumn("_word", F.shiftright("bit", 6))
