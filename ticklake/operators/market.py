@@ -81,6 +81,14 @@ def minute_bars(df: DataFrame) -> DataFrame:
     )
 
 
+def with_seconds(df: DataFrame) -> DataFrame:
+    """Rows whose key holds a code and a real time, with instrument, day and second of the day."""
+    part = lambda at: F.substring(KEY, at, 2).cast("int")
+    valid = F.col(KEY).rlike(FULL_KEY) & F.try_to_timestamp(F.substring(KEY, 7, 14), F.lit("yyyyMMddHHmmss")).isNotNull()
+    second = part(15) * 3600 + part(17) * 60 + part(19)
+    return df.where(valid).withColumns({"instrument": key_code(KEY), "day": key_day(KEY), "second": second})
+
+
 def _steps(times: DataFrame, *keys: str) -> DataFrame:
     """Successive distinct times of each group, as (keys, start, end) in seconds of the day."""
     before = F.lag("second").over(Window.partitionBy(*keys).orderBy("second"))
@@ -88,7 +96,7 @@ def _steps(times: DataFrame, *keys: str) -> DataFrame:
     return steps.where(F.col("start").isNotNull()).select(*keys, "start", F.col("second").alias("end"))
 
 
-def _clock(second: str) -> Column:
+def clock_text(second: str) -> Column:
     """Seconds of the day as HHmmss."""
     s = F.col(second)
     return F.format_string("%02d%02d%02d", F.floor(s / 3600), F.floor(s / 60) % 60, s % 60)
@@ -99,16 +107,43 @@ def feed_gaps(df: DataFrame, longest: int = 300) -> DataFrame:
 
     A day has at most 86,400 distinct times, so the feed's steps fit one row per day.
     """
-    part = lambda at: F.substring(KEY, at, 2).cast("int")
-    valid = F.col(KEY).rlike(FULL_KEY) & F.try_to_timestamp(F.substring(KEY, 7, 14), F.lit("yyyyMMddHHmmss")).isNotNull()
-    times = df.where(valid).select(
-        key_code(KEY).alias("instrument"), key_day(KEY).alias("day"), (part(15) * 3600 + part(17) * 60 + part(19)).alias("second")
-    )
+    times = with_seconds(df).select("instrument", "day", "second")
     gaps = _steps(times, "instrument", "day").where(F.col("end") - F.col("start") > longest)
     feed = _steps(times, "day").groupBy("day").agg(F.collect_list(F.struct("start", "end")).alias("steps"))
     within = F.filter("steps", lambda s: (s["start"] >= F.col("start")) & (s["end"] <= F.col("end")))
     return gaps.join(feed, "day").select(
-        "instrument", "day", _clock("start").alias("gap_start"), _clock("end").alias("gap_end"),
+        "instrument", "day", clock_text("start").alias("gap_start"), clock_text("end").alias("gap_end"),
         (F.col("end") - F.col("start")).alias("seconds"),
         F.array_max(F.transform(within, lambda s: s["end"] - s["start"])).alias("feed_seconds"),
     )
+
+
+def price_after_imbalance(df: DataFrame, seconds: int = 60) -> DataFrame:
+    """How often the price rises, falls or stays within ``seconds``, by how lopsided the best level is.
+
+    The bucket is the bid's share of the quantity at the best prices, in tenths rounded
+    down.  The later price is that of the instrument's first row on that day at
+    least ``seconds`` later; of several in that second, the one with the least volume.
+    Rows without a last price play no part.
+
+    Rows are counted per second, bucket and price first, so a stopped clock leaves few.
+    Each count then looks up its later price in one pass over the day, backwards.
+    """
+    best = lambda c: F.get(parse_book_text(c), F.lit(0)).cast("decimal(20,0)")
+    priced = with_seconds(df.where("uiLastPx > 0")).select(
+        "instrument", "day", "second", F.col("uiLastPx").alias("px"), F.col("uiTotalVolumeTrade").alias("volume"),
+        best("arrBidOrderQty").alias("bid"), best("arrOfferOrderQty").alias("offer"),
+    )
+    prices = priced.groupBy("instrument", "day", "second").agg(F.min(F.struct("volume", "px"))["px"].alias("later"))
+    judged = priced.where("bid >= 0 and offer >= 0 and bid + offer > 0").withColumn("bucket", F.expr("int(10 * bid div (bid + offer))"))
+    asked = judged.groupBy("instrument", "day", "second", "bucket", "px").agg(F.count(F.lit(1)).alias("rows"))
+    both = asked.withColumn("second", F.col("second") + seconds).unionByName(prices, allowMissingColumns=True)
+    backwards = Window.partitionBy("instrument", "day").orderBy(F.desc("second"), F.col("later").isNull())
+    later = F.last("later", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    known = both.withColumn("later", later).where("bucket is not null")
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+    px, then = F.col("px"), F.col("later")
+    return known.groupBy("bucket").agg(
+        F.sum("rows").alias("snapshots"), rows(then > px).alias("rose"), rows(then < px).alias("fell"),
+        rows(then == px).alias("same"), rows(then.isNull()).alias("unknown"),
+    )

@@ -887,3 +887,73 @@ def connector_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(F.lit("cells").alias("store"), "row_key", payload_text("value").alias("value")).union(
         documents.select(F.lit("documents"), KEY, record_json())
     )
+
+
+PRICE_AFTER_IMBALANCE_SQL = f"""
+WITH r AS (SELECT substr(CodeStruiDateTime, 1, 6) AS i, try_strptime(substr(CodeStruiDateTime, 7, 14), '%Y%m%d%H%M%S') AS t,
+                  uiLastPx AS px, uiTotalVolumeTrade AS v,
+                  ({parsed_sql("arrBidOrderQty")})[1]::HUGEINT AS b, ({parsed_sql("arrOfferOrderQty")})[1]::HUGEINT AS o
+           FROM quote_snapshots WHERE regexp_full_match(CodeStruiDateTime, '[0-9]{{20}}') AND uiLastPx > 0),
+p AS (SELECT i, t::DATE AS d, t, px FROM r WHERE t IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY i, t ORDER BY v NULLS FIRST, px) = 1),
+j AS (SELECT 10 * b // (b + o) AS bucket, r.px, p.px AS later
+      FROM (SELECT *, t::DATE AS d, t + INTERVAL 60 SECOND AS u FROM r WHERE t IS NOT NULL AND b >= 0 AND o >= 0 AND b + o > 0) r
+      ASOF LEFT JOIN p ON r.i = p.i AND r.d = p.d AND r.u <= p.t)
+SELECT bucket::INTEGER AS bucket, count(*) AS snapshots, count(*) FILTER (WHERE later > px) AS rose,
+       count(*) FILTER (WHERE later < px) AS fell, count(*) FILTER (WHERE later = px) AS same, count(*) FILTER (WHERE later IS NULL) AS unknown
+FROM j GROUP BY 1
+"""
+
+
+def price_after_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the price rises or falls within a minute, by how lopsided the best bid and offer are."""
+    return market.price_after_imbalance(snapshots(spark, tables_dir))
+
+
+STREAM_OUTAGE_ALARMS_SQL = """
+WITH k AS (SELECT DISTINCT substr(CodeStruiDateTime, 1, 6) AS i, substr(CodeStruiDateTime, 7, 8) AS d,
+                  try_strptime(substr(CodeStruiDateTime, 7, 14), '%Y%m%d%H%M%S') AS t
+           FROM quote_snapshots WHERE regexp_full_match(CodeStruiDateTime, '[0-9]{20}')),
+s AS (SELECT *, t + INTERVAL 300 SECOND AS u FROM k WHERE t IS NOT NULL
+      QUALIFY coalesce(lead(t) OVER (PARTITION BY i, d ORDER BY t) > u, true)),
+f AS (SELECT d, t, lag(t) OVER (PARTITION BY d ORDER BY t) AS b FROM (SELECT DISTINCT d, t FROM k WHERE t IS NOT NULL))
+SELECT i AS instrument, s.d AS day, strftime(s.t, '%H%M%S') AS last_seen, strftime(f.t, '%H%M%S') AS alarm_at,
+       date_diff('second', f.b, f.t)::INTEGER AS feed_seconds
+FROM s ASOF JOIN f ON s.d = f.d AND s.u < f.t
+"""
+
+
+def stream_outage_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instruments that fell silent for over five minutes, as a stream of snapshots raised the alarms."""
+    from ticklake.streaming.outages import OutageAlarms, outage_alarm_stream
+
+    folder = run_folder(spark, "outage-alarms")
+    alarms = OutageAlarms(spark, f"{folder}/alarms")
+    outage_alarm_stream(_snapshot_stream(spark, tables_dir), alarms, f"{folder}/checkpoint").awaitTermination()
+    return alarms.read()
+
+
+def cluster_final_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From how many files each instrument and each hour can be read, once the final table is laid out for both."""
+    from ticklake.plans.clustered import files_by_value, write_clustered
+
+    folder = run_folder(spark, "clustered")
+    write_clustered(spark.read.parquet(write_final(spark, tables_dir, folder)), f"{folder}/clustered")
+    return files_by_value(spark, f"{folder}/clustered")
+
+
+def repair_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damaged cells of the key-value table, after those with a record in the final table were repaired."""
+    from ticklake.plans.upkeep import repair_cells
+
+    folder = run_folder(spark, "repair")
+    final = spark.read.parquet(write_final(spark, tables_dir, folder))
+    return repair_cells(kv_table_from_store(spark, tables_dir, f"{folder}/kv"), final, f"{folder}/report")
+
+
+def migrate_wide_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON cells of the records that the key-value table still held as one cell per field."""
+    from ticklake.plans.upkeep import migrate_wide_cells as migrate
+
+    folder = run_folder(spark, "migrate")
+    return migrate(kv_table_from_store(spark, tables_dir, f"{folder}/kv"), f"{folder}/unmoved")

@@ -174,6 +174,11 @@ class CellTable(VersionedTable):
         latest = writes.groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value", "_gone")).alias("_last"))
         return latest.where("_last._gone is not true").select(*CELL_ID, "_last.value")
 
+    def has_batch(self, name: str) -> bool:
+        """Whether batch ``name`` was appended completely."""
+        appended = self._appended()
+        return appended.versions(appended.part(name)).exists()
+
     def append(self, cells: DataFrame, name: str, gone: DataFrame | None = None) -> None:
         """Put ``cells`` as batch ``name`` without rewriting the others; a batch put before is left alone.
 

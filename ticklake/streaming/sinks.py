@@ -26,23 +26,28 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
 
 
 class LatestTotals:
-    """Running totals by key: each batch appends its changed totals, and reading takes the latest."""
+    """Running totals by key: each batch appends its changed totals.
+
+    Reading takes the latest of each stream and adds those of several streams up.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.fieldNames()
-        self.parts = PartTable(spark, root, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
+        written = [T.StructField("_stream", T.StringType()), T.StructField("_batch", T.LongType())]
+        self.parts = PartTable(spark, root, T.StructType([*schema.fields, *written]))
 
     def sink(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function for an aggregate in update mode, whose rows carry new totals."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            part = self.parts.part(batch_name(batch.sparkSession, checkpoint, batch_id))
-            self.parts.add(part, lambda: batch.withColumn("_batch", F.lit(int(part[:8])).cast("long")))
+            name = batch_name(batch.sparkSession, checkpoint, batch_id)
+            written = {"_stream": F.lit(name.rsplit("-", 1)[0]), "_batch": F.lit(batch_id).cast("long")}
+            self.parts.add(self.parts.part(name), lambda: batch.withColumns(written))
 
         return write
 
     def read(self) -> DataFrame:
         values = [c for c in self.columns if c not in self.keys]
-        latest = self.parts.read().groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_last"))
-        return latest.select(*self.keys, *[f"_last.{c}" for c in values]).select(*self.columns)
+        latest = self.parts.read().groupBy(*self.keys, "_stream").agg(F.max(F.struct("_batch", *values)).alias("_last"))
+        return latest.groupBy(*self.keys).agg(*[F.sum(f"_last.{c}").alias(c) for c in values]).select(*self.columns)
