@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.llm import hot_keys
 from ticklake.llm import repeated_spans as rs
 from ticklake.llm.suffix_merge import common_prefix, front_coded, merged
 
@@ -36,11 +37,12 @@ def shared_texts(seed, n):
     return texts + texts[10:14]
 
 
-@pytest.mark.parametrize("many", [20_000, 2])
-def test_equals_brute_force(spark, monkeypatch, many):
+@pytest.mark.parametrize("many, hot", [(20_000, 1000), (2, 1000), (20_000, 3)])
+def test_equals_brute_force(spark, monkeypatch, many, hot):
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", hot)  # 3: rows of most keys are dealt over several places
     monkeypatch.setattr(rs, "MERGED_RUNS", many)  # 2: windows of nearly all anchors are counted instead of merged
     monkeypatch.setattr(rs, "_TASK_RUNS", 100)
-    texts = shared_texts(many, 150)
+    texts = shared_texts(many, 150) + ["copied " * 9] * 5
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, kept string").repartition(4)
     got = {r["doc_id"]: r for r in rs.remove_repeated_spans(docs, length=40).collect()}
     want = plain_cut(texts, 40)

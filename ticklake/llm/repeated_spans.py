@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.byte_hash import RangeHashes, mixed, slices
 from ticklake.llm.checkpoints import settled
+from ticklake.llm.hot_keys import hot_keys, join_spread
 from ticklake.llm.prefilter import bit_set, may_hold
 from ticklake.llm.suffix_merge import front_coded, merged
 
@@ -181,15 +182,16 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", length: int =
     long = rows.where(F.octet_length("text") >= length).select("key", "text")
 
     runs = long.mapInPandas(partial(_find_runs, length=length), "text long, anchor long, run long, times long")
-    anchors = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    shared = settled(runs.join(anchors, "anchor"))
+    anchors = settled(runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1"))
+    shared = settled(join_spread(runs, anchors.select("anchor"), ["anchor"], hot_keys(anchors, "anchor", "n"), F.col("text")))
     kinds = settled(shared.groupBy("anchor", "run").agg(F.sum("times").alias("n"), F.min("text").alias("key")))
-    whole = shared.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select(
+    again = kinds.where("n > 1")
+    whole = join_spread(shared, again.select("anchor", "run"), ["anchor", "run"], hot_keys(again, "run", "n"), F.col("text")).select(
         F.col("text").alias("key"), "run", F.lit(None).cast("array<int>").alias("windows")
     )
-    several = kinds.groupBy("anchor").count().where("count > 1")
+    several = settled(kinds.groupBy("anchor").count().where("count > 1"))
     differing = settled(
-        kinds.join(several, "anchor").select("key", "run", (F.col("n") == 1).alias("single"), (F.col("count") > MERGED_RUNS).alias("many"))
+        join_spread(kinds, several, ["anchor"], hot_keys(several, "anchor", "count"), F.col("run")).select("key", "run", (F.col("n") == 1).alias("single"), (F.col("count") > MERGED_RUNS).alias("many"))
     )
 
     def with_texts(wanted: DataFrame) -> DataFrame:
@@ -206,8 +208,8 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", length: int =
     counted = with_texts(differing.where("many")).mapInPandas(
         partial(_window_hashes, length=length), "key long, run long, single boolean, distance int, window long"
     )
-    again = counted.groupBy("window").count().where("count > 1").select("window")
-    in_large = counted.where("single").join(again, "window").groupBy("key", "run").agg(F.collect_set("distance").alias("windows"))
+    repeated = counted.groupBy("window").count().where("count > 1").select("window")
+    in_large = counted.where("single").join(repeated, "window").groupBy("key", "run").agg(F.collect_set("distance").alias("windows"))
 
     found = settled(whole.unionByName(compared).unionByName(in_large).groupBy("key").agg(F.collect_set(F.struct("run", "windows")).alias("of")))
 
@@ -218,7 +220,8 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", length: int =
 
     affected = _may_be_in(found, "key")
     whole_texts = F.struct(F.array().cast("array<array<long>>").alias("spans"), F.col("text").cast("binary").alias("kept"))
-    changed = rows.where(affected).join(found, "key", "left").select(
+    copies = hot_keys(long.groupBy("key").count(), "key", "count")
+    changed = join_spread(rows.where(affected), found, ["key"], copies, F.monotonically_increasing_id(), "left").select(
         "doc", F.when(F.col("of").isNull(), whole_texts).otherwise(cut("text", F.coalesce("of.run", F.array().cast("array<long>")), F.coalesce("of.windows", F.array().cast("array<array<int>>")))).alias("cut")
     )
     return changed.union(rows.where(~affected).select("doc", whole_texts)).select(*columns, "cut.spans", "cut.kept")
