@@ -220,7 +220,7 @@ def remove_repeated_spans(docs: DataFrame, text_col: str = "text", length: int =
 
     affected = _may_be_in(found, "key")
     whole_texts = F.struct(F.array().cast("array<array<long>>").alias("spans"), F.col("text").cast("binary").alias("kept"))
-    copies = hot_keys(long.groupBy("key").count(), "key", "count")
+    copies = hot_keys(settled(long.groupBy("key").count().where("count > 1")), "key", "count")
     changed = join_spread(rows.where(affected), found, ["key"], copies, F.monotonically_increasing_id(), "left").select(
         "doc", F.when(F.col("of").isNull(), whole_texts).otherwise(cut("text", F.coalesce("of.run", F.array().cast("array<long>")), F.coalesce("of.windows", F.array().cast("array<array<int>>")))).alias("cut")
     )
