@@ -98,7 +98,8 @@ class VersionedTable:
 class PartTable:
     """A table that grows by named parts, numbered in the order in which they first came.
 
-    A part is written once: adding it again changes nothing.
+    A part is written once: adding it again changes nothing.  Parts are added by one job
+    at a time: a part may build on all earlier ones, so two at once could not both be right.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
