@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.operators import approx, history
+from ticklake.operators import approx, history, market, peers
 from ticklake.plans.tables import CALENDAR, run_folder, snapshots, table, typed_snapshots
 from ticklake.schema import DAY
 from ticklake.sinks.parquet import write_new_parquet
@@ -56,3 +56,8 @@ def approx_keys_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "key-summaries")
     approx.add_key_summaries(snapshots(spark, tables_dir), folder)
     return approx.distinct_keys_between_days(spark.read.parquet(folder))
+
+
+def price_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each instrument the ten others whose price moves most like its own, to find substitutes and hedges."""
+    return peers.price_peers(market.minute_bars(snapshots(spark, tables_dir)))
