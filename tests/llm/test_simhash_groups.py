@@ -65,7 +65,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert 5 < len(set(want.values())) < len(want)
 
 
-def test_links_find_every_pair_within_the_limit(spark):
+@pytest.mark.parametrize("limit", [1, 3, 4, 6])
+def test_near_fingerprints_share_a_key_of_every_length(limit):
+    rng = random.Random(limit)
+    for length in range(2, limit + 2):
+        keys = [bits for _, bits in sh._ring_keys(limit, length)]
+        for _ in range(400):
+            apart = sum(1 << x for x in rng.sample(range(64), limit))
+            assert any(not apart & bits for bits in keys)
+
+
+def test_keys_stay_small_when_the_table_grows():
+    for prints in (10**5, 10**7, 10**9, 10**10):
+        keys = sh._ring_keys(4, sh._key_length(prints, 4))
+        assert all(prints >> bits.bit_count() <= sh.PER_KEY for _, bits in keys)
+
+
+@pytest.mark.parametrize("length", [2, 3, 5])
+def test_links_find_every_pair_within_the_limit(spark, monkeypatch, length):
+    monkeypatch.setattr(sh, "_key_length", lambda prints, limit: length)
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
     prints = {b ^ sum(1 << x for x in rng.sample(range(64), k)) for b in base for k in (0, 3, 4, 5, 7)}

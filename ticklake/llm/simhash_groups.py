@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ from ticklake.llm.components import component_roots, spanning_stars
 HASH_SEED = 42
 #: Fingerprints of one lookup key that a task compares with each other.
 BLOCK = 4096
+#: Fingerprints that a lookup key may hold if they are spread evenly.
+PER_KEY = 64
 _BITS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 21
 
@@ -64,21 +66,35 @@ def _segments(limit: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def _ring_keys(limit: int) -> list[tuple[int, int]]:
-    """(chain start, bits) of each lookup key.
+def _ring_keys(limit: int, length: int) -> list[tuple[int, int]]:
+    """(chain start, bits) of each lookup key over the first ``length`` segments of a chain.
 
-    The chain's first segment must agree and the first two together may differ in
-    one bit, so one half of the second segment agrees as well.
+    The first j + 1 segments may differ in j bits, so the first must agree, and of the
+    halves of the j others at most j differ.  Each key leaves out one choice of
+    halves that may differ.
     """
     keys, ring = [], _segments(limit)
-    for k, (start, width) in enumerate(ring):
-        first = ((1 << width) - 1) << start
-        start, width = ring[(k + 1) % len(ring)]
-        low = ((1 << width // 2) - 1) << start
-        keys += [(k, first | low), (k, first | ((1 << width) - 1) << start & ~low)]
+    for k in range(len(ring)):
+        (start, width), *others = (ring[(k + i) % len(ring)] for i in range(length))
+        first, halves = ((1 << width) - 1) << start, []
+        for j, (start, width) in enumerate(others, 1):
+            low = ((1 << width // 2) - 1) << start
+            halves += [(j, low), (j, ((1 << width) - 1) << start & ~low)]
+        for kept in combinations(halves, len(others)):
+            # As many halves are kept as left out, so the first j others keep j at least.
+            if all(sum(at <= j for at, _ in kept) >= j for j in range(1, length)):
+                keys.append((k, first | sum(bits for _, bits in kept)))
     return keys
 
 
+def _key_length(fingerprints: int, limit: int) -> int:
+    """How many segments lookup keys must cover to hold about ``PER_KEY`` of so many fingerprints, or fewer."""
+    for length in range(min(2, limit + 1), limit + 1):
+        if fingerprints <= PER_KEY << min(bits.bit_count() for _, bits in _ring_keys(limit, length)):
+            return length
+    return limit + 1
+
+
 def _chains(limit: int) -> np.ndarray:
     """For each chain start, the bits of its first 2, 3, ... segments."""
     ring = _segments(limit)
@@ -89,9 +105,9 @@ def _chains(limit: int) -> np.ndarray:
     )
 
 
-def _linked(frames: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
+def _linked(frames: Iterator[pd.DataFrame], limit: int, length: int) -> Iterator[pd.DataFrame]:
     """Links between the fingerprints of each bucket; rows arrive ordered by bucket."""
-    chains, starts = _chains(limit), np.array([k for k, _ in _ring_keys(limit)])
+    chains, starts = _chains(limit), np.array([k for k, _ in _ring_keys(limit, length)])
     found: list[tuple[np.ndarray, np.ndarray]] = []
 
     def pairs(part: pd.DataFrame) -> None:
@@ -135,12 +151,13 @@ def links(prints: DataFrame, limit: int) -> DataFrame:
     dense group yields one link per member and task, not one per pair.  A key
     shared by more than ``BLOCK`` fingerprints is dealt over pairs of blocks.
     """
+    length = _key_length(prints.count(), limit)
     keys = [
         F.struct(
             F.lit(i).alias("ring_key"),
             F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(bits - (1 << 64) if bits >> 63 else bits))).alias("key"),
         )
-        for i, (_, bits) in enumerate(_ring_keys(limit))
+        for i, (_, bits) in enumerate(_ring_keys(limit, length))
     ]
     keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("k")).select("fingerprint", "k.*")
     large = keyed.groupBy("key").count().where(F.col("count") > BLOCK)
@@ -158,7 +175,7 @@ def links(prints: DataFrame, limit: int) -> DataFrame:
         )
     )
     ordered = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    return ordered.mapInPandas(partial(_linked, limit=limit), "a long, b long")
+    return ordered.mapInPandas(partial(_linked, limit=limit, length=length), "a long, b long")
 
 
 def near_duplicate_groups(
