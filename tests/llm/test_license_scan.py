@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from ticklake.llm.license_scan import NOTICES, _longest_rising, align, scan_licenses
+from ticklake.llm.license_scan import NOTICES, _longest_rising, align, scan_licenses, words_of
+from ticklake.llm.license_texts import FULL_TEXTS
 
 
 def test_longest_rising_equals_brute_force():
@@ -69,3 +70,51 @@ def test_related_licences_are_told_apart(spark):
     docs = spark.createDataFrame([(text, f"Some words. {text} More words.") for text in cases], "doc_id string, text string")
     got = {r["id"]: (r["license"], r["licenses"]) for r in scan_licenses(docs).collect()}
     assert got == {text: (name, [name] if name else []) for text, name in cases.items()}
+
+
+def _edited(words, rng, share):
+    """``words`` with some left out, replaced or followed by another."""
+    out = []
+    for word in words:
+        edit = rng.choice([[], [b"other"], [word, b"more"]])
+        out += edit if rng.random() < share else [word]
+    return out
+
+
+def _longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+def test_alignment_of_edited_licences_is_close_to_the_longest():
+    rng = random.Random(4)
+    for text in FULL_TEXTS.values():
+        words = words_of(text)
+        for share in (0, 0.05, 0.15):
+            edited = _edited(words, rng, share)
+            pairs = align(edited, words)
+            assert all(edited[i] == words[j] for i, j in pairs)
+            assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+            longest = _longest_common(edited, words)
+            assert 0.97 * longest <= len(pairs) <= longest
+
+
+def test_full_texts_are_told_from_mentions(spark):
+    prose = "some words of the text and more of it " * 60
+    half = {name: text[: len(text) // 2] for name, text in FULL_TEXTS.items()}
+    rows = [(name, "full", f"{prose}{text}{prose}") for name, text in FULL_TEXTS.items()]
+    rows += [(name, "twice", f"{text}{text}") for name, text in FULL_TEXTS.items()]
+    rows += [(name, "edited", text.replace("COPYRIGHT HOLDER", "AUTHOR").replace("copyright holder", "author")) for name, text in FULL_TEXTS.items()]
+    rows += [("MIT", "half", half["MIT"]), ("ISC", "half", half["ISC"]), ("MIT", "mention", "Released under the MIT License. " + prose)]
+    rows += [("Apache-2.0", "unknown", NOTICES["Apache-2.0"][0])]
+    docs = spark.createDataFrame([(f"{name} {kind}", text) for name, kind, text in rows], "doc_id string, text string")
+    for r in scan_licenses(docs).collect():
+        name, kind = r["id"].split()
+        assert r["license"] == name and r["licenses"] == [name], r["id"]
+        low, high = {"full": (1, 1), "twice": (1, 1), "edited": (0.95, 1), "half": (0.4, 0.6), "mention": (0, 0.2)}.get(kind, (None, None))
+        assert r["text_coverage"] is None if low is None else low <= r["text_coverage"] <= high, r

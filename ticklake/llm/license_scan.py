@@ -3,7 +3,8 @@
 Words that occur once in both a notice and a passage anchor the alignment; the longest
 chain of anchors in the same order stays.  The gaps between them are aligned in the
 same way, where further words have become unique.  The share of the notice's words that
-end up aligned is its coverage.
+end up aligned is its coverage.  Around a notice that is found, the licence's full text
+is aligned in the same way, which tells a whole licence from a mere mention.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.license_texts import FULL_TEXTS
+
 #: Usual wordings of licence notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
@@ -137,6 +140,19 @@ def find_notices(words: Sequence[bytes], notices: list[tuple[str, list[bytes]]],
     return found
 
 
+def full_coverage(words: Sequence[bytes], first: int, end: int, full: Sequence[bytes]) -> float:
+    """The share of a licence's ``full`` text that stands around its notice at ``first`` to ``end``.
+
+    The notice's place in the full text says how far to look on both sides; a quarter
+    more is allowed for words put in.
+    """
+    pairs = align(full, words[first:end])
+    before = pairs[0][0] if pairs else 0
+    after = len(full) - pairs[-1][0] if pairs else len(full)
+    start = max(0, first - before - before // 4)
+    return len(align(words[start : end + after + after // 4], full)) / len(full)
+
+
 def _without_shared_wording(found: list[tuple]) -> list[tuple]:
     """``found`` without BSD-3-Clause where only its opening, which BSD-2-Clause has too, speaks for it."""
     names = [f[0] for f in found]
@@ -145,27 +161,32 @@ def _without_shared_wording(found: list[tuple]) -> list[tuple]:
 
 
 def scan_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] = NOTICES, least: float = 0.8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] = NOTICES, least: float = 0.8,
+    full_texts: dict[str, str] = FULL_TEXTS,
 ) -> DataFrame:
-    """One row per row of ``docs``: (id, license, coverage, first_word, end_word, licenses).
+    """One row per row of ``docs``: (id, license, coverage, first_word, end_word, licenses, text_coverage).
 
     ``license`` is the notice with the highest coverage of ``least`` or more, the longer
     one in a tie, then the first by name; it and its place are null where there is none.
-    ``licenses`` lists all names found.  A passage may hold other words between those of
+    ``licenses`` lists all names found.  ``text_coverage`` is the share of the licence's full
+    text that stands around its notices, null if ``full_texts`` has none.  A passage may hold other words between those of
     the notice, up to as many again, but none of ``TELLING``.  Null and empty texts have no notice.  Repeated rows
     each keep their row; other columns are ignored; an empty table gives an empty table.
     """
     listed = [(name, words_of(text)) for name, texts in sorted(notices.items()) for text in texts]
+    whole = {name: words_of(text) for name, text in full_texts.items()}
 
-    @F.pandas_udf("license string, coverage double, first_word long, end_word long, licenses array<string>")
+    @F.pandas_udf("license string, coverage double, first_word long, end_word long, licenses array<string>, text_coverage double")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            found = _without_shared_wording(find_notices(words_of(text), listed, least))
+            words = words_of(text)
+            found = _without_shared_wording(find_notices(words, listed, least))
             name, share, first, end, _ = max(found, key=lambda f: (f[1], f[4]), default=(None,) * 5)
-            rows.append((name, share, first, end, sorted({f[0] for f in found})))
-        out = pd.DataFrame(rows, columns=["license", "coverage", "first_word", "end_word", "licenses"])
-        return out.astype({"first_word": "Int64", "end_word": "Int64", "coverage": "float64"})
+            complete = max((full_coverage(words, *f[2:4], whole[name]) for f in found if f[0] == name and name in whole), default=None)
+            rows.append((name, share, first, end, sorted({f[0] for f in found}), complete))
+        out = pd.DataFrame(rows, columns=["license", "coverage", "first_word", "end_word", "licenses", "text_coverage"])
+        return out.astype({"first_word": "Int64", "end_word": "Int64", "coverage": "float64", "text_coverage": "float64"})
 
     found = docs.select(F.col(id_col).alias("id"), scan(F.col(text_col).cast("string")).alias("found"))
     return found.select("id", "found.*")
