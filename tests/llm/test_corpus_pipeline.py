@@ -52,6 +52,12 @@ def test_each_stage_does_its_work_and_keeps_clean_documents(spark, stored, scrat
     assert set(ids[4]) == set(ids[3])
 
 
+def test_stages_take_an_empty_table(spark, stored):
+    docs = spark.read.parquet(f"{stored[0]}/documents.parquet").where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, stored[0]).count() == 0, name
+
+
 def test_repeated_passages_of_over_fifty_words_are_cut(spark):
     """Made-up passages, each in two documents, beside documents that share nothing long."""
     rng = random.Random(5)
