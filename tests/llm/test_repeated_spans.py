@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def test_equals_brute_force(spark, monkeypatch, many, hot):
     assert 40 < sum(bool(e) for e, _ in want) < len(want)
 
 
+def test_suffixes_of_many_texts_are_sorted_together():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcd", k=200_000)) for _ in range(6)]
+    frame = pd.DataFrame({"key": range(6), "text": texts})
+    found = pd.concat(rs._find_runs(iter([frame]), 40))
+    listed = found.groupby("text")["run"].apply(lambda runs: runs.tolist()[:500])
+    frame["run"], frame["single"] = listed, [[True] * 500] * 6
+    rows = pd.concat(rs._sorted_runs(iter([frame.iloc[:3], frame.iloc[3:]]), 40, tasks=7))
+    assert sorted(rows["task"]) == list(range(7))
+    assert sum(map(len, rows["run"])) == 3000
+
+
 def test_empty_table_and_text_without_repeats(spark):
     docs = spark.createDataFrame([(None, "abc" + "".join(map(str, range(9000)))), (1, None)], "doc_id long, text string")
     assert [r["spans"] for r in rs.remove_repeated_spans(docs).collect()] == [[], []]
