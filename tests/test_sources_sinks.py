@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -65,6 +67,14 @@ def test_cell_table_upsert_and_replace(spark, scratch):
     assert {r["row_key"]: bytes(r["value"]).decode() for r in reload.read().collect()} == {"b": "3", "c": "4"}
 
 
+def test_documents_take_less_than_half_of_their_text(spark, scratch, data_root):
+    from ticklake.plans.tables import typed_snapshots
+
+    path = DocumentCollection(spark, f"{scratch}/docs").replace(typed_snapshots(spark, f"{data_root}/sf0.001"))
+    text = sum(len(r["value"]) + 1 for r in spark.read.text(path).collect())
+    assert 0 < 2 * sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-")) < text
+
+
 def test_document_upsert_by_key(spark, scratch):
     schema = "CodeStruiDateTime string, uiOpenPx bigint"
     docs = DocumentCollection(spark, f"{scratch}/docs", spark.createDataFrame([], schema).schema)

@@ -26,6 +26,10 @@ from ticklake.sinks.paths import child_dirs, exists
 
 _PREFIX = "version-"
 
+#: JSON text repeats its field names in every row; even the fastest compression leaves a quarter of it.
+SMALL_JSON = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_COMPRESSION = {"json": SMALL_JSON, "parquet": {"compression": "zstd"}}
+
 CELL_SCHEMA = T.StructType(
     [
         T.StructField("row_key", T.StringType(), True),
@@ -91,7 +95,7 @@ class VersionedTable:
         path = self.next_path()
         if sort_by:
             df = df.sortWithinPartitions(*sort_by) if in_ranges else df.orderBy(*sort_by)
-        df.write.mode("errorifexists").format(self.fmt).save(path)
+        df.write.mode("errorifexists").format(self.fmt).options(**_COMPRESSION.get(self.fmt, {})).save(path)
         return path
 
 
@@ -219,7 +223,7 @@ class CellTable(VersionedTable):
 
 
 class DocumentCollection(VersionedTable):
-    """A collection of record documents stored as JSON lines; null fields are absent."""
+    """A collection of record documents stored as compressed JSON lines; null fields are absent."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = RECORD_SCHEMA):
         super().__init__(spark, root, "json", schema)
