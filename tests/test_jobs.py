@@ -1,6 +1,8 @@
 """Jobs over the stored tables, each against rows worked out from its inputs in plain Python."""
 
+import glob
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -95,6 +97,14 @@ def test_connector_load_fills_both_stores(spark, sf, staged_keys, final_keys):
     assert sum((by["documents"] - by["cells"]).values()) == staged_keys.count(None) and not by["cells"] - by["documents"]
 
 
+def test_connector_load_writes_small_documents(spark, sf, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    tables.connector_load(spark, sf)
+    text = sum(len(r["value"]) + 1 for r in spark.read.text(f"{scratch}/connectors/documents").collect())
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/connectors/documents/part-*"))
+    assert 0 < 2 * stored < text
+
+
 def test_sorted_rows_come_in_key_order(spark, sf, staged_keys):
     got = [r[0] for r in tables.sort_by_key(spark, sf).select(KEY).collect()]
     assert got == sorted(staged_keys, key=lambda k: (k is not None, (k or "").encode()))
