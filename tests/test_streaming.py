@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.cells import kv_cells
 from ticklake.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from ticklake.sinks.stores import CellTable, PartTable
+from ticklake.sources.tables import names_rows
 from ticklake.streaming.counts import drop_repeats_stream, running_key_counts, snapshot_stream
 from ticklake.streaming.feeds import StreamCellUpsert, StreamKeyNumbering, number_keys_stream, upsert_cells_stream
 from ticklake.streaming.sinks import LatestTotals
@@ -103,6 +104,23 @@ def test_numbering_goes_on_after_a_stop_at_any_step(spark, scratch, monkeypatch,
     assert got == ["", "K00001", "K00002", "K00003", "K00004", "L00001", "L00002", "M00001"]
 
 
+def test_rows_of_stored_files_are_numbered_where_they_lie(spark, scratch):
+    placed = []
+
+    class Watched(StreamKeyNumbering):
+        def __call__(self, batch, batch_id):
+            placed.append(names_rows(batch))
+            super().__call__(batch, batch_id)
+
+    numbering = Watched(spark, f"{scratch}/numbered", f"{scratch}/ckpt")
+    for i, keys in enumerate([["K", "K", None], ["L", "K"]]):
+        _records(spark, keys).write.parquet(f"{scratch}/in/{i}")
+        number_keys_stream(snapshot_stream(spark, f"{scratch}/in/*", RECORD_SCHEMA), numbering).awaitTermination()
+    assert placed == [True, True]
+    assert numbering.rows().columns == RECORD_COLUMNS
+    assert sorted(r[0] or "" for r in numbering.rows().select(KEY).collect()) == ["", "K00001", "K00002", "K00003", "L00001"]
+
+
 def test_cells_of_later_batches_replace_those_before(spark, scratch):
     table = CellTable(spark, f"{scratch}/kv")
     table.replace(kv_cells(_records(spark, ["old", "a"], price=0)))

@@ -56,7 +56,7 @@ class NumberedTable:
         return records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
 
     def _number(self, records: DataFrame, part: str) -> DataFrame:
-        keys = self._count(records).select(KEY)
+        keys = self.counts.read_part(part).select(KEY)
         start = self.counts.read(before=part).join(keys, KEY, "left_semi").groupBy(KEY).agg(F.sum("rows").alias("start"))
         numbered = add_key_ordinals(records, nulls_group=False, range_partition=True, start=start)
         suffixed = numbered.withColumn(KEY, suffix_key(F.col(KEY), F.col(ORDINAL)))

@@ -13,6 +13,7 @@ from ticklake.schema import DAY, KEY, RAW_SCHEMA, RECORD_SCHEMA, conform
 from ticklake.plans.numbered import NumberedTable
 from ticklake.sinks.stores import CellTable, PartTable
 from ticklake.sources.feeds import CSV_READ_OPTIONS
+from ticklake.sources.tables import ROW_IDENTITY, names_rows, with_row_identity
 from ticklake.streaming.counts import NEVER
 from ticklake.streaming.sinks import batch_name
 
@@ -66,9 +67,14 @@ class StreamKeyNumbering(NumberedTable):
 
 
 def number_keys_stream(stream: DataFrame, numbering: StreamKeyNumbering) -> StreamingQuery:
-    """Run ``numbering`` over each micro-batch of typed records (available data, then stop)."""
+    """Run ``numbering`` over each micro-batch of typed records (available data, then stop).
+
+    Rows of stored files keep their place in storage, so that a batch need not be copied to be numbered.
+    """
+    placed = ROW_IDENTITY if names_rows(stream) else []
+    rows = with_row_identity(stream) if placed else stream
     return (
-        stream.select(*RECORD_SCHEMA.fieldNames())
+        rows.select(*RECORD_SCHEMA.fieldNames(), *placed)
         .writeStream.foreachBatch(numbering)
         .option("checkpointLocation", numbering.checkpoint)
         .trigger(availableNow=True)
