@@ -9,7 +9,7 @@ from ticklake.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from ticklake.sinks.stores import CellTable, PartTable
 from ticklake.sources.tables import names_rows
 from ticklake.streaming.counts import drop_repeats_stream, running_key_counts, snapshot_stream
-from ticklake.streaming.feeds import StreamCellUpsert, StreamKeyNumbering, number_keys_stream, upsert_cells_stream
+from ticklake.streaming.feeds import StreamCellUpsert, StreamKeyNumbering, number_keys_stream, run_over_files, upsert_cells_stream
 from ticklake.streaming.sinks import LatestTotals
 
 KEY = "CodeStruiDateTime"
@@ -132,3 +132,17 @@ def test_cells_of_later_batches_replace_those_before(spark, scratch):
     want = {r["row_key"]: bytes(r["value"]) for k, p in (("old", 0), ("a", 1), ("b", 2), ("c", 2)) for r in kv_cells(_records(spark, [k], p)).collect()}
     assert {r["row_key"]: bytes(r["value"]) for r in table.read().collect()} == want
     assert upsert.quarantine.read().count() == 1
+
+
+def test_a_pass_over_stored_files_reads_only_its_columns(spark, scratch):
+    got, plans = [], []
+
+    def sink(batch, batch_id):
+        got.append(sorted(r[0] or "" for r in batch.select(KEY).collect()))
+        plans.append(batch.where(F.col(KEY).isNull()).select(KEY)._jdf.queryExecution().toString())
+
+    for folder, keys in (("a b", ["K", None]), ("c[1]%20", ["L", "M"]), ("empty", []), ("d", ["K"])):
+        _records(spark, keys).write.parquet(f"{scratch}/in/{folder}")
+        run_over_files(spark, f"{scratch}/in/*", sink, f"{scratch}/ckpt").awaitTermination()
+    assert [keys for keys in got if keys] == [["", "K"], ["L", "M"], ["K"]]
+    assert f"ReadSchema: struct<{KEY}:string>" in plans[0] and f"IsNull({KEY})" in plans[0]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,8 +176,9 @@ class CellTable(VersionedTable):
         if not appended.parts():
             return cells
         writes = cells.select(*CELL_COLUMNS, F.lit(-1).cast("long").alias("_batch"), F.lit(None).cast("boolean").alias("_gone")).unionByName(appended.read())
-        latest = writes.groupBy(*CELL_ID).agg(F.max(F.struct("_batch", "value", "_gone")).alias("_last"))
-        return latest.where("_last._gone is not true").select(*CELL_ID, "_last.value")
+        # Nearly every cell was written once: an aggregate would sort all values before it moves them, for nothing.
+        latest = writes.withColumn("_last", F.max("_batch").over(Window.partitionBy(*CELL_ID)))
+        return latest.where("_batch = _last and _gone is not true").select(*CELL_COLUMNS)
 
     def has_batch(self, name: str) -> bool:
         """Whether batch ``name`` was appended completely."""

@@ -10,11 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.quality import late_rows
 from ticklake.schema import DAY, KEY
 from ticklake.sinks.stores import PartTable
-from ticklake.streaming.sinks import LatestTotals, batch_name
-
-
-#: The file source forgets files older than its newest by more than this; feed files may arrive at any age.
-NEVER = "36500d"
+from ticklake.streaming.sinks import NEVER, LatestTotals, batch_name
 
 
 def snapshot_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:

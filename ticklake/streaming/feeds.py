@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,7 @@ from ticklake.plans.numbered import NumberedTable
 from ticklake.sinks.stores import CellTable, PartTable
 from ticklake.sources.feeds import CSV_READ_OPTIONS
 from ticklake.sources.tables import ROW_IDENTITY, names_rows, with_row_identity
-from ticklake.streaming.counts import NEVER
-from ticklake.streaming.sinks import batch_name
+from ticklake.streaming.sinks import NEVER, batch_name, rows_of_files, stored_file_stream
 
 FEED_GLOB = "*/data.csv"
 
@@ -107,3 +108,17 @@ def upsert_cells_stream(stream: DataFrame, upsert: StreamCellUpsert) -> Streamin
         .trigger(availableNow=True)
         .start()
     )
+
+
+def run_over_files(spark: SparkSession, path: str, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Run ``sink`` over each batch of typed records in Parquet files that arrived under ``path`` (available data, then stop).
+
+    A sink that passes over its batch several times reads only the columns that a pass needs.
+    """
+    return (
+        stored_file_stream(spark, path, RECORD_SCHEMA)
+        .writeStream.foreachBatch(rows_of_files(sink, RECORD_SCHEMA))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -10,7 +10,9 @@ with a new checkpoint counts as another one.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql import types as T
 
 from ticklake.sinks.stores import PartTable
 
+#: The file source forgets files older than its newest by more than this; feed files may arrive at any age.
+NEVER = "36500d"
+
 
 def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """A name for one batch of the stream whose progress lies in ``checkpoint``."""
@@ -25,6 +30,31 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     return f"{json.loads(metadata)['id']}-{batch_id}"
 
 
+def stored_file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files under ``path`` as a stream of their names, each once, however old a file is.
+
+    A file without rows is left out.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER)
+    return reader.parquet(path).where("_metadata.row_index = 0").select(F.col("_metadata.file_path").alias("file"))
+
+
+def rows_of_files(sink: Callable[[DataFrame, int], None], schema: T.StructType) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for a :func:`stored_file_stream`: ``sink`` gets the rows of the batch's files.
+
+    Spark hands over a batch of rows with all their columns, and every pass over it reads them all again.
+    A pass over the files reads only the columns and row groups that it needs.
+    """
+
+    def write(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
+        # Names come as URIs; the reader takes plain paths, in which it would expand patterns.
+        paths = [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(r[0])) for r in files.collect()]
+        sink(spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema), batch_id)
+
+    return write
+
+
 class LatestTotals:
     """Running totals by key: each batch appends its changed totals.
 
